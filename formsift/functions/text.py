@@ -134,3 +134,8 @@ def kilobytes(size) -> Column:
 def base_name(key) -> Column:
     """Text after the last '/'."""
     return F.substring_index(_c(key), "/", -1)
+
+
+def seconds_between(start, end) -> Column:
+    """``end - start`` in seconds as a double (time-zone free)."""
+    return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(1e6)

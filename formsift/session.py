@@ -40,6 +40,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """A session for local runs and tests; clusters bring their own."""
     b = (SparkSession.builder.master(master).appName(app)
          .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for k, v in JOB_CONF.items():
         b = b.config(k, v)
