@@ -43,8 +43,9 @@ def parse_signups(requests: DataFrame) -> DataFrame:
     Malformed bodies are kept and flagged; their fields are null."""
     p = signup_members(parse_signup_bodies(requests))
     m = F.col("malformed")
+    carried = [c for c in requests.columns if c not in ("body", "malformed")]
     return p.select(
-        "request_id", "received_at", "http_method", "ip", "malformed",
+        *carried, "malformed",
         F.when(~m, F.lower(js_trim(js_text("email_v", "email_k")))).alias("email"),
         F.when(~m, js_truthy("company_v", "company_k")).alias("company_truthy"),
         F.when(~m, js_text("turnstile_v", "turnstile_k")).alias("challenge_token"),

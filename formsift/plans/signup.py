@@ -34,8 +34,12 @@ def settled_signups(spark: SparkSession, tables: str, settings: Settings = ARCHI
     return ops.settle_signups(triaged_signups(spark, tables, settings), replies)
 
 
+PARSED_COLUMNS = ["request_id", "received_at", "http_method", "ip", "malformed", "email", "company_truthy",
+                  "challenge_token"]
+
+
 def parse_signups(spark: SparkSession, tables: str) -> DataFrame:
-    return parsed_signups(spark, tables)
+    return parsed_signups(spark, tables).select(*PARSED_COLUMNS)
 
 
 def triage_signups(spark: SparkSession, tables: str) -> DataFrame:
