@@ -14,3 +14,25 @@ def people_directory(spark: SparkSession, tables: str) -> DataFrame:
 
 def catalog_listing(spark: SparkSession, tables: str) -> DataFrame:
     return ops.catalog_listing(read(spark, tables, "publications"), read(spark, tables, "catalog_events"))
+
+
+# Reference SQL (DuckDB, tables as views) for catalog_listing.
+CATALOG_LISTING_SQL = r"""
+WITH entries AS (
+  SELECT 'publication' AS kind, pos, title, year AS when_text, nullif(venue, '') AS where_text,
+         "desc" AS description, authors,
+         regexp_replace(bibtex, '^[\t-\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t-\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g') AS citation,
+         links
+  FROM publications
+  UNION ALL
+  SELECT 'event', pos, title, date, nullif(place, ''), coalesce("desc", ''), NULL, NULL, links
+  FROM catalog_events)
+SELECT kind, pos, NULL::INTEGER AS link_pos, title, when_text, where_text, description, authors, citation,
+       NULL::VARCHAR AS label, NULL::VARCHAR AS href
+FROM entries WHERE links IS NULL OR len(links) = 0
+UNION ALL
+SELECT kind, pos, (i - 1)::INTEGER, title, when_text, where_text, description, authors, citation,
+       links[i].label, links[i].href
+FROM entries, range(1, len(links) + 1) AS r(i)
+WHERE links IS NOT NULL AND len(links) > 0
+"""

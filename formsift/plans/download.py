@@ -67,3 +67,14 @@ def token_abuse_report(spark: SparkSession, tables: str) -> DataFrame:
             .agg(F.count("*").alias("refused"), F.count_distinct("key").alias("keys"),
                  F.count(F.when(F.col("token") == "", 1)).alias("empty_token"),
                  F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")))
+
+
+# Reference SQL (DuckDB, tables as views) for overwritten_objects.
+OVERWRITTEN_OBJECTS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY written_at DESC, version_id DESC) AS rn
+  FROM object_versions)
+SELECT v.key, v.version_id, v.written_at, v.size, c.version_id AS replaced_by
+FROM ranked v JOIN ranked c ON v.key = c.key AND c.rn = 1
+WHERE v.rn > 1
+"""
