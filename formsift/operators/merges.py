@@ -67,6 +67,6 @@ def roster_from_state(state: DataFrame, clicks: DataFrame) -> DataFrame:
            .filter(F.col("confirmed_at") >= F.col("first_seen"))
            .groupBy("email").agg(F.min("confirmed_at").alias("activated_at")))
     return (state.join(act, "email", "left")
-            .select("email", "first_request_id", "first_seen", (F.col("requests") - 1).alias("repeats"),
+            .select("email", "first_request_id", "first_seen", "requests", (F.col("requests") - 1).alias("repeats"),
                     F.when(F.col("activated_at").isNotNull(), F.lit("active"))
                     .otherwise(F.lit("unactivated")).alias("state")))

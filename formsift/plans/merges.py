@@ -42,12 +42,10 @@ def roster_merge(spark: SparkSession, tables: str, out: str | None = None) -> Da
     ready = write_table(ready, f"{path}/ready")
     clicks = read(spark, tables, "confirmations")
     days = sorted(set(_days(ready, "received_at")) | set(_days(clicks, "confirmed_at")))
-    state = spark.createDataFrame([], "email string, first_request_id bigint, first_seen timestamp_ntz, "
-                                      "requests bigint")
-    roster = None
+    roster = spark.createDataFrame([], "email string, first_request_id bigint, first_seen timestamp_ntz, "
+                                       "requests bigint")
     for i, day in enumerate(days, start=1):
-        state = write_table(ops.merge_roster(state, ready.filter(F.to_date("received_at") == F.lit(day))),
-                            f"{path}/state/v{i:04d}")
+        state = ops.merge_roster(roster, ready.filter(F.to_date("received_at") == F.lit(day)))
         seen = clicks.filter(F.to_date("confirmed_at") <= F.lit(day))
         roster = write_table(ops.roster_from_state(state, seen), f"{path}/roster/v{i:04d}")
-    return roster
+    return roster.select("email", "first_request_id", "first_seen", "repeats", "state")

@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from formsift.operators.signups import parse_signups
 from formsift.streaming.common import read_log_stream, start
 
-LATENESS = "3 days"
+# Rows up to 3 days late must count; one more day covers delivery jitter.
+LATENESS = "4 days"
 LOGS = (("signup", "signup_requests"), ("submit", "submit_requests"), ("download", "download_requests"))
 
 
@@ -33,10 +34,14 @@ def hourly_rates_stream(spark: SparkSession, sources: dict[str, str], out: str,
     """``sources`` maps endpoint ('signup', 'submit', 'download') to a log folder."""
     stream = None
     for endpoint, name in LOGS:
+        # Each log gets its own watermark; the union follows the slowest log
+        # (Spark's default policy is the minimum), so a busy log never makes
+        # a quiet log's rows look late.
         s = read_log_stream(spark, sources[endpoint], name).select(
-            F.lit(endpoint).alias("endpoint"), "request_id", "ip", F.col("received_at").cast("timestamp").alias("t"))
+            F.lit(endpoint).alias("endpoint"), "request_id", "ip",
+            F.col("received_at").cast("timestamp").alias("t")).withWatermark("t", LATENESS)
         stream = s if stream is None else stream.unionByName(s)
-    groups = (stream.withWatermark("t", LATENESS)
+    groups = (stream
               .groupBy("endpoint", F.window("t", "1 hour").alias("w"), "ip")
               .agg(F.collect_set("request_id").alias("ids")))
     flat = groups.select("endpoint", F.col("w.start").cast("timestamp_ntz").alias("hour"), "ip", "ids")
