@@ -36,3 +36,21 @@ SELECT kind, pos, (i - 1)::INTEGER, title, when_text, where_text, description, a
 FROM entries, range(1, len(links) + 1) AS r(i)
 WHERE links IS NOT NULL AND len(links) > 0
 """
+
+# Reference SQL (DuckDB, tables as views) for people_directory.
+PEOPLE_DIRECTORY_SQL = r"""
+WITH p AS (
+  SELECT 'editor' AS kind, pos, name, photo, affil, bio, site, position, NULL::VARCHAR AS credit,
+         NULL::VARCHAR AS href, coalesce(len(links), 0)::INTEGER AS link_count FROM editors
+  UNION ALL
+  SELECT 'contributor', pos, name, photo, NULL, NULL, NULL, NULL, coalesce(method, ''), nullif(href, ''),
+         NULL::INTEGER FROM contributors)
+SELECT kind, pos, name, photo,
+       CASE WHEN photo IS NULL OR photo = '' THEN
+         array_to_string(list_transform(
+           list_filter(regexp_split_to_array(name, '[\t-\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+'),
+                       lambda w: w <> '')[1:2],
+           lambda w: upper(substring(w, 1, 1))), '') END AS initials,
+       affil, bio, site, position, credit, href, link_count
+FROM p
+"""

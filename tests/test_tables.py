@@ -16,6 +16,9 @@ ORACLES = [
     ("catalog_listing", catalog.catalog_listing, catalog.CATALOG_LISTING_SQL),
     ("challenge_error_codes", reports.challenge_error_codes, reports.CHALLENGE_ERROR_CODES_SQL),
     ("ingest_lateness", reports.ingest_lateness, reports.INGEST_LATENESS_SQL),
+    ("ip_sessions", reports.ip_sessions, reports.IP_SESSIONS_SQL),
+    ("provider_reply_latency", reports.provider_reply_latency, reports.PROVIDER_REPLY_LATENCY_SQL),
+    ("people_directory", catalog.people_directory, catalog.PEOPLE_DIRECTORY_SQL),
 ]
 
 
