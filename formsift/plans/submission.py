@@ -132,3 +132,71 @@ def submission_intake(spark: SparkSession, tables: str, out: str | None = None,
     write_table(note.notification_outbox(ready, settings), f"{path}/notification_outbox")
     write_table(submission_failures(base, settings), f"{path}/failure_log", mode="append")
     return outcomes
+
+
+# JavaScript white space as an RE2 character-class body (for the SQL below).
+_W = r"\t-\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}"
+
+# Reference SQL (DuckDB, tables as views) for triage_submissions: parts are
+# pivoted with first-by-pos aggregates, the declared length is read as a
+# JavaScript number, and the rules run in the handler's order.
+TRIAGE_SUBMISSIONS_SQL = r"""
+WITH r AS (
+  SELECT request_id, any_value(http_method) AS http_method, any_value(content_length) AS cl,
+         any_value(malformed) AS malformed
+  FROM submit_requests GROUP BY request_id),
+parts AS (SELECT DISTINCT request_id, pos, field, value, file_name, mime, size FROM form_parts),
+f AS (
+  SELECT request_id,
+    arg_min(value, pos) FILTER (WHERE field = 'type' AND size IS NULL) AS type_raw,
+    arg_min(value, pos) FILTER (WHERE field = 'name' AND size IS NULL) AS name,
+    arg_min(value, pos) FILTER (WHERE field = 'email' AND size IS NULL) AS email,
+    arg_min(value, pos) FILTER (WHERE field = 'company' AND size IS NULL) AS company,
+    arg_min(value, pos) FILTER (WHERE field = 'turnstile' AND size IS NULL) AS token,
+    list(struct_pack(pos := pos, name := file_name, mime := mime, size := size) ORDER BY pos)
+      FILTER (WHERE field = 'files' AND size IS NOT NULL) AS files
+  FROM parts GROUP BY request_id),
+v AS (SELECT request_id, bool_or(success) AS ok FROM challenge_verdicts GROUP BY request_id),
+a AS (
+  SELECT r.*, v.ok,
+    CASE WHEN f.type_raw IS NULL OR f.type_raw = '' THEN 'method' ELSE f.type_raw END AS type,
+    regexp_replace(coalesce(f.name, ''), '^[<W>]+|[<W>]+$', '', 'g') AS tname,
+    regexp_replace(coalesce(f.email, ''), '^[<W>]+|[<W>]+$', '', 'g') AS temail,
+    regexp_replace(coalesce(f.company, ''), '^[<W>]+|[<W>]+$', '', 'g') AS tcompany,
+    coalesce(f.token, '') AS token, coalesce(f.files, []) AS files,
+    regexp_replace(coalesce(r.cl, ''), '^[<W>]+|[<W>]+$', '', 'g') AS len_text
+  FROM r LEFT JOIN f USING (request_id) LEFT JOIN v USING (request_id)),
+n AS (
+  SELECT *,
+    CASE WHEN len_text = '' THEN 0
+         WHEN regexp_full_match(len_text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(len_text AS DOUBLE)
+         WHEN regexp_full_match(len_text, '0[xX][0-9a-fA-F]+') THEN TRY_CAST(len_text AS DOUBLE)
+         WHEN len_text IN ('Infinity', '+Infinity') THEN 'inf'::DOUBLE
+         ELSE 'nan'::DOUBLE END AS declared,
+    list_filter(files, lambda x: x.size > 0) AS nonempty
+  FROM a),
+b AS (
+  SELECT *, list_filter(nonempty, lambda x: x.size > 8388608 OR NOT (
+      coalesce(starts_with(x.mime, 'image/'), false) OR coalesce(x.mime = 'application/pdf', false)
+      OR coalesce(regexp_matches(x.name, '(?i)\.pdf$'), false)))[1] AS bad
+  FROM n),
+t AS (
+  SELECT request_id, bad,
+    CASE WHEN http_method IS DISTINCT FROM 'POST' THEN 'method_not_allowed'
+         WHEN NOT isnan(declared) AND declared <> 'inf'::DOUBLE AND declared > 57671680 THEN 'request_too_large'
+         WHEN malformed THEN 'malformed'
+         WHEN tcompany <> '' THEN 'honeypot'
+         WHEN NOT (token <> '' AND coalesce(ok, false)) THEN 'challenge_failed'
+         WHEN tname = '' OR NOT regexp_full_match(temail, '[^<W>@]+@[^<W>@][^<W>@.]*\.[^<W>@]+') THEN 'invalid_contact'
+         WHEN type NOT IN ('method', 'variation', 'reference') THEN 'unknown_type'
+         WHEN type IN ('method', 'variation') AND len(files) > 6 THEN 'too_many_files'
+         WHEN type IN ('method', 'variation') AND bad.size > 8388608 THEN 'file_too_large'
+         WHEN type IN ('method', 'variation') AND bad IS NOT NULL THEN 'file_type'
+         ELSE 'ready' END AS reason
+  FROM b)
+SELECT request_id, reason,
+  CASE reason WHEN 'ready' THEN NULL WHEN 'method_not_allowed' THEN 405 WHEN 'request_too_large' THEN 413
+              WHEN 'honeypot' THEN 200 ELSE 400 END AS status,
+  CASE WHEN reason IN ('file_too_large', 'file_type') THEN bad.pos END AS bad_pos
+FROM t
+""".replace("<W>", _W)

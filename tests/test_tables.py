@@ -19,6 +19,8 @@ ORACLES = [
     ("ip_sessions", reports.ip_sessions, reports.IP_SESSIONS_SQL),
     ("provider_reply_latency", reports.provider_reply_latency, reports.PROVIDER_REPLY_LATENCY_SQL),
     ("people_directory", catalog.people_directory, catalog.PEOPLE_DIRECTORY_SQL),
+    ("signup_intake", signup.signup_intake, signup.SIGNUP_INTAKE_SQL),
+    ("triage_submissions", submission.triage_submissions, submission.TRIAGE_SUBMISSIONS_SQL),
 ]
 
 
