@@ -32,13 +32,19 @@ def latest_objects(versions: DataFrame) -> DataFrame:
 def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert a batch of new versions into a current-object table by key: a
     key's row changes only when an incoming version is later; version counts
-    add up. ``incoming`` has the ``object_versions`` columns."""
-    inc = latest_objects(incoming)
-    both = current.select(*CURRENT_COLUMNS).unionByName(inc.select(*CURRENT_COLUMNS))
-    return (both.groupBy("key")
-            .agg(F.max_by(F.struct(*META, "content"), F.struct("written_at", "version_id")).alias("cur"),
-                 F.sum("versions").alias("versions"))
-            .select("key", "cur.*", "versions").select(*CURRENT_COLUMNS))
+    add up. The winner is chosen on metadata alone and its bytes are joined
+    by version id afterwards. ``incoming`` has the ``object_versions``
+    columns; ``current`` those of ``latest_objects``."""
+    meta = (current.select("key", *META, "versions")
+            .unionByName(current_versions(incoming)))
+    winners = (meta.groupBy("key")
+               .agg(F.max_by(F.struct(*META), F.struct("written_at", "version_id")).alias("cur"),
+                    F.sum("versions").alias("versions"))
+               .select("key", "cur.*", "versions"))
+    content = (current.select("version_id", "content")
+               .unionByName(incoming.select("version_id", "content"))
+               .dropDuplicates(["version_id"]))
+    return winners.join(content, "version_id", "left").select(*CURRENT_COLUMNS)
 
 
 def overwritten_objects(versions: DataFrame) -> DataFrame:

@@ -115,8 +115,10 @@ def triage_submissions(assembled: DataFrame, verdicts: DataFrame, settings: Sett
               .withColumn("bad_name", F.when(file_stage, F.col("bad_name"))))
 
 
-# Reasons of requests that passed the configuration gate and so have an id.
-ID_REASONS = ("ready", "too_many_files", "storage_not_configured", "file_too_large", "file_type")
+# Reasons of requests that passed the configuration gate and so have an id
+# (ready requests may already be settled as pending, accepted or notify_failed).
+ID_REASONS = ("ready", "pending", "accepted", "notify_failed", "too_many_files", "storage_not_configured",
+              "file_too_large", "file_type")
 
 
 def _id_digits(salt: int) -> Column:

@@ -31,9 +31,13 @@ def triaged(spark: SparkSession, tables: str, settings: Settings = ARCHIVE) -> D
 
 def settled(spark: SparkSession, tables: str, settings: Settings = ARCHIVE,
             replies: DataFrame | None = None) -> DataFrame:
+    """Triaged submissions settled by their mail replies, with ids. The
+    reply join comes before the id assignment so it reuses the request-id
+    partitioning of the log, verdict and parts joins."""
     if replies is None:
         replies = read(spark, tables, "provider_replies")
-    return note.settle_submissions(triaged(spark, tables, settings), replies)
+    t = ops.triage_submissions(assembled(spark, tables), read(spark, tables, "challenge_verdicts"), settings)
+    return ops.assign_ids(note.settle_submissions(t, replies))
 
 
 def manifest(spark: SparkSession, tables: str, settings: Settings = ARCHIVE) -> DataFrame:
