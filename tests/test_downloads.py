@@ -53,3 +53,16 @@ def test_no_token_configured(spark):
     df = ops.resolve_downloads(ops.parse_downloads(spark.createDataFrame(rows, LOG)), versions(spark),
                                ARCHIVE.with_(file_token=None))
     assert df.collect()[0]["reason"] == "forbidden"
+
+
+def test_upsert_in_batches_equals_one_pass(spark):
+    v = versions(spark)
+    first = v.filter("version_id in ('v1', 'v9')")
+    second = v.filter("version_id in ('v2', 'v3')")
+    empty = objects.latest_objects(v.limit(0))
+    step1 = objects.merge_current(empty, first)
+    step2 = objects.merge_current(step1, second)
+    got = {r["key"]: (r["version_id"], r["versions"], bytes(r["content"])) for r in step2.collect()}
+    want = {r["key"]: (r["version_id"], r["versions"], bytes(r["content"]))
+            for r in objects.latest_objects(v).collect()}
+    assert got == want == {"submissions/a/x.png": ("v3", 3, b"3"), "private/x": ("v9", 1, b"9")}
