@@ -43,7 +43,7 @@ def attachment_manifest(triaged: DataFrame) -> DataFrame:
                     F.col("f.safe_name").alias("safe_name"), F.col("f.key").alias("key"),
                     F.col("f.name").alias("name"), F.col("f.size").alias("size"),
                     content_type(F.col("f.mime")).alias("content_type"),
-                    F.col("reason").isin(*ORPHANING).alias("orphaned")))
+                    F.col("reason").isin(*ORPHANING).alias("orphaned"), "reason"))
 
 
 def link_origin(settings: Settings, url: Column) -> Column:

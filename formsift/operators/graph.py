@@ -38,6 +38,7 @@ def ring_components(requests: DataFrame, work: str) -> DataFrame:
     """Components with at least two addresses: size in addresses, IPs and
     requests. ``requests``: distinct (request_id, email, ip) with a valid email."""
     has_ip = F.col("ip").isNotNull() & (F.col("ip") != "")
+    requests = write_table(requests.select("request_id", "email", "ip"), f"{work}/requests")
     edges = write_table(requests.filter(has_ip).select("email", "ip").distinct(), f"{work}/edges")
     nodes = requests.select("email").distinct()
     comp = connected_components(edges, nodes, work)

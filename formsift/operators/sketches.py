@@ -27,15 +27,16 @@ def approx_distinct_by(df: DataFrame, keys: list[str], value: str, exact_below:
 
 
 def heavy_hitters(df: DataFrame, item: str, share: float = 0.01, slack: float = 0.0005) -> DataFrame:
-    """Items making up at least ``share`` of the rows, in one pass with a
-    bounded-memory frequent-items sketch (mergeable across tasks). Items
-    whose estimate reaches ``share - slack`` are reported, so every true
-    heavy hitter is kept even when the estimate is a little low."""
-    n = df.agg(F.count("*").alias("n"))
-    top = df.agg(F.expr(f"approx_top_k({item}, 1000, {TOP_K_TRACKED})").alias("top"))
-    rows = top.select(F.explode("top").alias("t")).select(F.col("t.item").alias(item),
-                                                          F.col("t.count").cast("long").alias("est_requests"))
-    return (rows.crossJoin(F.broadcast(n))
+    """Items (non-null, non-empty) making up at least ``share`` of all rows,
+    in one pass: the row count and a bounded-memory frequent-items sketch
+    (mergeable across tasks) come from the same aggregation. Items whose
+    estimate reaches ``share - slack`` are reported, so a true heavy hitter
+    is kept even when its estimate is a little low."""
+    one = df.agg(F.count("*").alias("n"),
+                 F.expr(f"approx_top_k(nullif({item}, ''), 1000, {TOP_K_TRACKED})").alias("top"))
+    rows = one.select("n", F.explode("top").alias("t")).select(
+        F.col("t.item").alias(item), F.col("t.count").cast("long").alias("est_requests"), "n")
+    return (rows.filter(F.col(item).isNotNull())
             .withColumn("share", F.col("est_requests") / F.col("n"))
             .filter(F.col("share") >= share - slack)
             .drop("n"))

@@ -3,7 +3,7 @@ attachment manifest."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formsift.functions import email_ok
@@ -28,14 +28,7 @@ def approx_distinct_signups_daily(spark: SparkSession, tables: str) -> DataFrame
 
 
 def approx_top_ips(spark: SparkSession, tables: str) -> DataFrame:
-    reqs = read_distinct(spark, tables, "signup_requests")
-    n = reqs.agg(F.count("*").alias("n"))
-    with_ip = reqs.filter(F.col("ip").isNotNull() & (F.col("ip") != "")).select("ip")
-    top = with_ip.agg(F.expr(f"approx_top_k(ip, 1000, {sketches.TOP_K_TRACKED})").alias("top"))
-    rows = top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("ip"),
-                                                          F.col("t.count").cast("long").alias("est_requests"))
-    return (rows.crossJoin(F.broadcast(n)).withColumn("share", F.col("est_requests") / F.col("n"))
-            .filter(F.col("share") >= 0.0095).select("ip", "est_requests", "share"))
+    return sketches.heavy_hitters(read_distinct(spark, tables, "signup_requests"), "ip", share=0.01)
 
 
 def approx_file_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,9 +44,10 @@ def sampled_outcome_shares(spark: SparkSession, tables: str, fraction: float = 0
     parsed = sops.parse_signups(log.dropDuplicates(["request_id"]))
     settled = sops.settle_signups(sops.triage_signups(parsed, read(spark, tables, "challenge_verdicts"),
                                                       signup.ARCHIVE), read(spark, tables, "provider_replies"))
-    m = settled.agg(F.count("*").alias("m"))
-    return (settled.groupBy("reason").agg(F.count("*").alias("sampled"))
-            .crossJoin(F.broadcast(m)).select("reason", "sampled", (F.col("sampled") / F.col("m")).alias("share")))
+    per_reason = settled.groupBy("reason").agg(F.count("*").alias("sampled"))
+    # One row per reason, so the total over all rows is a window over a tiny table.
+    m = F.sum("sampled").over(Window.partitionBy())
+    return per_reason.select("reason", "sampled", (F.col("sampled") / m).alias("share"))
 
 
 def bot_ring_components(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from formsift.operators import roster as ops
 from formsift.plans.signup import triaged_signups
+from formsift.session import checkpoint_root
 from formsift.sources import read
 
 
@@ -21,8 +22,11 @@ def subscriber_roster(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def roster_growth_daily(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.roster_growth_daily(roster(spark, tables))
+    # The roster feeds three aggregations; checkpoint it so it is built once.
+    checkpoint_root(spark)
+    return ops.roster_growth_daily(roster(spark, tables).checkpoint(eager=True))
 
 
 def confirmation_latency(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.confirmation_latency(roster(spark, tables))
+    checkpoint_root(spark)
+    return ops.confirmation_latency(roster(spark, tables).checkpoint(eager=True))

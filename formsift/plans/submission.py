@@ -102,9 +102,7 @@ def reconcile_notifications(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def orphaned_attachments(spark: SparkSession, tables: str) -> DataFrame:
-    t = triaged(spark, tables)
-    return (att.attachment_manifest(t).filter("orphaned")
-            .join(t.select("request_id", "reason"), "request_id")
+    return (manifest(spark, tables).filter("orphaned")
             .select("request_id", "pos", "reason", "key", "safe_name", "size"))
 
 
