@@ -49,3 +49,20 @@ def roster_merge(spark: SparkSession, tables: str, out: str | None = None) -> Da
         seen = clicks.filter(F.to_date("confirmed_at") <= F.lit(day))
         roster = write_table(ops.roster_from_state(state, seen), f"{path}/roster/v{i:04d}")
     return roster.select("email", "first_request_id", "first_seen", "repeats", "state")
+
+
+# Reference SQL (DuckDB, tables as views): the merged tables end equal to the
+# one-pass outcomes and roster.
+OUTCOME_MERGE_SQL = """
+WITH s AS (SELECT request_id, 'signup' AS endpoint, reason, status FROM (""" + signup.SIGNUP_INTAKE_SQL + """) x),
+t AS (SELECT * FROM (""" + submission.TRIAGE_SUBMISSIONS_SQL + """) y),
+m AS (SELECT request_id, any_value(status) AS st FROM provider_replies WHERE provider = 'mail' GROUP BY request_id)
+SELECT * FROM s
+UNION ALL
+SELECT t.request_id, 'submit',
+       CASE WHEN t.reason <> 'ready' THEN t.reason WHEN m.st IS NULL THEN 'pending'
+            WHEN m.st BETWEEN 200 AND 299 THEN 'accepted' ELSE 'notify_failed' END,
+       CASE WHEN t.reason <> 'ready' THEN t.status WHEN m.st IS NULL THEN NULL
+            WHEN m.st BETWEEN 200 AND 299 THEN 200 ELSE 502 END
+FROM t LEFT JOIN m USING (request_id)
+"""

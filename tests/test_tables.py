@@ -21,6 +21,11 @@ ORACLES = [
     ("people_directory", catalog.people_directory, catalog.PEOPLE_DIRECTORY_SQL),
     ("signup_intake", signup.signup_intake, signup.SIGNUP_INTAKE_SQL),
     ("triage_submissions", submission.triage_submissions, submission.TRIAGE_SUBMISSIONS_SQL),
+    ("subscriber_roster", roster.subscriber_roster, roster.SUBSCRIBER_ROSTER_SQL),
+    ("roster_growth_daily", roster.roster_growth_daily, roster.ROSTER_GROWTH_DAILY_SQL),
+    ("confirmation_latency", roster.confirmation_latency, roster.CONFIRMATION_LATENCY_SQL),
+    ("email_domain_breakdown", reports.email_domain_breakdown, reports.EMAIL_DOMAIN_BREAKDOWN_SQL),
+    ("honeypot_rate_by_hour", reports.honeypot_rate_by_hour, reports.HONEYPOT_RATE_BY_HOUR_SQL),
 ]
 
 
@@ -91,6 +96,8 @@ def test_overwritten_count_law(spark, tables):
 
 def test_merges_end_equal_to_batch(spark, tables):
     merged = merges.outcome_merge(spark, tables)
+    cols, want_sql = duck(tables, merges.OUTCOME_MERGE_SQL)
+    assert rows_of(merged, cols) == sorted((tuple(norm(v) for v in r) for r in want_sql), key=repr)
     s = signup.settled_signups(spark, tables).select("request_id", "reason", "status")
     m = submission.settled(spark, tables).select("request_id", "reason", "status")
     want = s.unionByName(m)
