@@ -174,3 +174,35 @@ SELECT tri.request_id, tri.received_at, tri.email,
        ELSE 502 END AS status
 FROM tri LEFT JOIN code USING (request_id)
 """
+
+# The same reference SQL with the parsed fields, the triage reason and the
+# reply status kept, for the reports derived from it.
+SIGNUP_SETTLED_SQL = SIGNUP_INTAKE_SQL.replace(
+    "SELECT tri.request_id, tri.received_at, tri.email,",
+    "SELECT tri.request_id, tri.received_at, tri.email, tri.ip, tri.http_method, tri.malformed, "
+    "tri.company_truthy, tri.token, tri.triage, code.st AS reply_status,")
+
+PARSE_SIGNUPS_SQL = """
+SELECT request_id, received_at, http_method, ip, malformed, email,
+       CASE WHEN NOT malformed THEN company_truthy END AS company_truthy,
+       CASE WHEN NOT malformed THEN token END AS challenge_token
+FROM (""" + SIGNUP_SETTLED_SQL + """) s
+"""
+
+TRIAGE_SIGNUPS_SQL = """
+SELECT request_id, email, triage AS reason,
+       CASE triage WHEN 'ready' THEN NULL WHEN 'method_not_allowed' THEN 405 WHEN 'honeypot' THEN 200
+                   ELSE 400 END AS status
+FROM (""" + SIGNUP_SETTLED_SQL + """) s
+"""
+
+CLASSIFY_SIGNUP_REPLIES_SQL = """
+SELECT request_id, reply_status, reason, status FROM (""" + SIGNUP_SETTLED_SQL + """) s WHERE triage = 'ready'
+"""
+
+SUBSCRIBER_OUTBOX_SQL = """
+SELECT request_id,
+       CASE WHEN ip IS NULL OR ip = '' THEN json_object('email_address', email)
+            ELSE json_object('email_address', email, 'ip_address', ip) END::VARCHAR AS payload
+FROM (""" + SIGNUP_SETTLED_SQL + """) s WHERE triage = 'ready'
+"""

@@ -145,7 +145,7 @@ _W = r"\t-\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3
 TRIAGE_SUBMISSIONS_SQL = r"""
 WITH r AS (
   SELECT request_id, any_value(http_method) AS http_method, any_value(content_length) AS cl,
-         any_value(malformed) AS malformed
+         any_value(malformed) AS malformed, any_value(ip) AS ip
   FROM submit_requests GROUP BY request_id),
 parts AS (SELECT DISTINCT request_id, pos, field, value, file_name, mime, size FROM form_parts),
 f AS (
@@ -183,7 +183,7 @@ b AS (
       OR coalesce(regexp_matches(x.name, '(?i)\.pdf$'), false)))[1] AS bad
   FROM n),
 t AS (
-  SELECT request_id, bad,
+  SELECT request_id, bad, ip, type, files, nonempty, malformed,
     CASE WHEN http_method IS DISTINCT FROM 'POST' THEN 'method_not_allowed'
          WHEN NOT isnan(declared) AND declared <> 'inf'::DOUBLE AND declared > 57671680 THEN 'request_too_large'
          WHEN malformed THEN 'malformed'
@@ -202,3 +202,17 @@ SELECT request_id, reason,
   CASE WHEN reason IN ('file_too_large', 'file_type') THEN bad.pos END AS bad_pos
 FROM t
 """.replace("<W>", _W)
+
+# The triage reference SQL with the address, type and file verdict kept.
+SUBMISSION_TRIAGED_SQL = TRIAGE_SUBMISSIONS_SQL.replace(
+    "SELECT request_id, reason,", "SELECT request_id, ip, type, files, nonempty, malformed, bad, reason,")
+
+VALIDATE_ATTACHMENTS_SQL = """
+SELECT request_id, CAST(len(files) AS INTEGER) AS files_sent, CAST(len(nonempty) AS INTEGER) AS nonempty,
+       CASE WHEN len(files) > 6 THEN 'too_many_files' WHEN bad.size > 8388608 THEN 'file_too_large'
+            WHEN bad IS NOT NULL THEN 'file_type' END AS file_reason,
+       CASE WHEN len(files) <= 6 THEN bad.pos END AS bad_pos,
+       CASE WHEN len(files) <= 6 THEN bad.name END AS bad_name
+FROM (""" + SUBMISSION_TRIAGED_SQL + """) s
+WHERE NOT malformed AND type IN ('method', 'variation')
+"""

@@ -26,6 +26,12 @@ ORACLES = [
     ("confirmation_latency", roster.confirmation_latency, roster.CONFIRMATION_LATENCY_SQL),
     ("email_domain_breakdown", reports.email_domain_breakdown, reports.EMAIL_DOMAIN_BREAKDOWN_SQL),
     ("honeypot_rate_by_hour", reports.honeypot_rate_by_hour, reports.HONEYPOT_RATE_BY_HOUR_SQL),
+    ("parse_signups", signup.parse_signups, signup.PARSE_SIGNUPS_SQL),
+    ("triage_signups", signup.triage_signups, signup.TRIAGE_SIGNUPS_SQL),
+    ("classify_signup_replies", signup.classify_signup_replies, signup.CLASSIFY_SIGNUP_REPLIES_SQL),
+    ("subscriber_outbox", signup.subscriber_outbox, signup.SUBSCRIBER_OUTBOX_SQL),
+    ("validate_attachments", submission.validate_attachments, submission.VALIDATE_ATTACHMENTS_SQL),
+    ("bot_ip_leaderboard", reports.bot_ip_leaderboard, reports.BOT_IP_LEADERBOARD_SQL),
 ]
 
 
