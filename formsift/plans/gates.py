@@ -10,8 +10,8 @@ from formsift.config import ARCHIVE
 from formsift.operators.screening import screen_requests as screen, submit_honeypot
 from formsift.operators.screening import verify_challenges as verify_rows
 from formsift.operators.signups import triage_signups as triage_signup_rows
-from formsift.plans.signup import parsed_signups
-from formsift.plans.submission import assembled
+from formsift.plans.signup import SIGNUP_SETTLED_SQL, parsed_signups
+from formsift.plans.submission import SUBMISSION_TRIAGED_SQL, assembled
 from formsift.session import output_dir, write_table
 from formsift.sources import read, read_distinct
 from formsift.operators.screening import submit_contact
@@ -82,3 +82,59 @@ def challenge_outbox(spark: SparkSession, tables: str, out: str | None = None) -
     """Write the verifier outbox and return it."""
     path = output_dir(spark, "challenge_outbox", out)
     return write_table(challenge_outbox_rows(spark, tables), f"{path}/outbox")
+
+
+# Reference SQL (DuckDB, tables as views) for the gate views, built on the
+# signup and submission reference SQL.
+_W = r"\t-\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}"
+_SIGNUPS = "(" + SIGNUP_SETTLED_SQL + ")"
+_SUBMITS = "(" + SUBMISSION_TRIAGED_SQL + ")"
+
+FLAG_HONEYPOTS_SQL = f"""
+SELECT request_id, 'signup' AS endpoint, coalesce(NOT malformed AND company_truthy, false) AS is_bot FROM {_SIGNUPS} s
+UNION ALL
+SELECT request_id, 'submit', NOT malformed AND tcompany <> '' FROM {_SUBMITS} m
+"""
+
+VALIDATE_CONTACTS_SQL = f"""
+SELECT request_id, 'signup' AS endpoint, email, NULL::VARCHAR AS name,
+       CASE WHEN NOT malformed THEN regexp_full_match(email, '[^<W>@]+@[^<W>@][^<W>@.]*\\.[^<W>@]+') END
+         AS contact_ok
+FROM {_SIGNUPS} s
+UNION ALL
+SELECT request_id, 'submit', CASE WHEN NOT malformed THEN temail END, CASE WHEN NOT malformed THEN tname END,
+       CASE WHEN NOT malformed THEN tname <> '' AND regexp_full_match(temail, '[^<W>@]+@[^<W>@][^<W>@.]*\\.[^<W>@]+') END
+FROM {_SUBMITS} m
+""".replace("<W>", _W)
+
+VERIFY_CHALLENGES_SQL = f"""
+SELECT request_id, 'signup' AS endpoint,
+       CASE WHEN NOT malformed THEN token <> '' AND coalesce(verdict_ok, false) END AS challenge_ok FROM {_SIGNUPS} s
+UNION ALL
+SELECT request_id, 'submit', CASE WHEN NOT malformed THEN token <> '' AND coalesce(ok, false) END FROM {_SUBMITS} m
+"""
+
+SCREEN_REQUESTS_SQL = f"""
+SELECT request_id, 'signup' AS endpoint,
+       CASE WHEN http_method IS DISTINCT FROM 'POST' THEN 'method_not_allowed' END AS reason,
+       CASE WHEN http_method IS DISTINCT FROM 'POST' THEN 405 END AS status FROM {_SIGNUPS} s
+UNION ALL
+SELECT request_id, 'submit',
+       CASE WHEN http_method IS DISTINCT FROM 'POST' THEN 'method_not_allowed'
+            WHEN NOT isnan(declared) AND declared <> 'inf'::DOUBLE AND declared > 57671680 THEN 'request_too_large' END,
+       CASE WHEN http_method IS DISTINCT FROM 'POST' THEN 405
+            WHEN NOT isnan(declared) AND declared <> 'inf'::DOUBLE AND declared > 57671680 THEN 413 END
+FROM {_SUBMITS} m
+UNION ALL
+SELECT request_id, 'download', CASE WHEN any_value(http_method) IS DISTINCT FROM 'GET' THEN 'method_not_allowed' END,
+       CASE WHEN any_value(http_method) IS DISTINCT FROM 'GET' THEN 405 END
+FROM download_requests GROUP BY request_id
+"""
+
+CHALLENGE_OUTBOX_SQL = f"""
+SELECT request_id, 'signup' AS endpoint, token AS response, nullif(ip, '') AS remoteip FROM {_SIGNUPS} s
+WHERE triage IN ('challenge_failed', 'ready', 'not_configured') AND token <> ''
+UNION ALL
+SELECT request_id, 'submit', token, nullif(ip, '') FROM {_SUBMITS} m
+WHERE reason NOT IN ('method_not_allowed', 'request_too_large', 'malformed', 'honeypot') AND token <> ''
+"""

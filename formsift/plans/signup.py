@@ -135,7 +135,7 @@ parsed AS (
   FROM texts),
 v AS (SELECT request_id, bool_or(success) AS ok FROM challenge_verdicts GROUP BY request_id),
 tri AS (
-  SELECT parsed.*,
+  SELECT parsed.*, v.ok AS verdict_ok,
     CASE WHEN http_method IS DISTINCT FROM 'POST' THEN 'method_not_allowed'
          WHEN malformed THEN 'malformed'
          WHEN company_truthy THEN 'honeypot'
@@ -180,7 +180,7 @@ FROM tri LEFT JOIN code USING (request_id)
 SIGNUP_SETTLED_SQL = SIGNUP_INTAKE_SQL.replace(
     "SELECT tri.request_id, tri.received_at, tri.email,",
     "SELECT tri.request_id, tri.received_at, tri.email, tri.ip, tri.http_method, tri.malformed, "
-    "tri.company_truthy, tri.token, tri.triage, code.st AS reply_status,")
+    "tri.company_truthy, tri.token, tri.verdict_ok, tri.triage, code.st AS reply_status,")
 
 PARSE_SIGNUPS_SQL = """
 SELECT request_id, received_at, http_method, ip, malformed, email,

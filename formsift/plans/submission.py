@@ -145,7 +145,7 @@ _W = r"\t-\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3
 TRIAGE_SUBMISSIONS_SQL = r"""
 WITH r AS (
   SELECT request_id, any_value(http_method) AS http_method, any_value(content_length) AS cl,
-         any_value(malformed) AS malformed, any_value(ip) AS ip
+         any_value(malformed) AS malformed, any_value(ip) AS ip, any_value(received_at) AS received_at
   FROM submit_requests GROUP BY request_id),
 parts AS (SELECT DISTINCT request_id, pos, field, value, file_name, mime, size FROM form_parts),
 f AS (
@@ -183,7 +183,9 @@ b AS (
       OR coalesce(regexp_matches(x.name, '(?i)\.pdf$'), false)))[1] AS bad
   FROM n),
 t AS (
-  SELECT request_id, bad, ip, type, files, nonempty, malformed,
+  SELECT request_id, bad, ip, type, files, nonempty, malformed, received_at, declared, tcompany, tname, temail,
+         http_method,
+         token, ok,
     CASE WHEN http_method IS DISTINCT FROM 'POST' THEN 'method_not_allowed'
          WHEN NOT isnan(declared) AND declared <> 'inf'::DOUBLE AND declared > 57671680 THEN 'request_too_large'
          WHEN malformed THEN 'malformed'
@@ -205,7 +207,9 @@ FROM t
 
 # The triage reference SQL with the address, type and file verdict kept.
 SUBMISSION_TRIAGED_SQL = TRIAGE_SUBMISSIONS_SQL.replace(
-    "SELECT request_id, reason,", "SELECT request_id, ip, type, files, nonempty, malformed, bad, reason,")
+    "SELECT request_id, reason,",
+    "SELECT request_id, ip, type, files, nonempty, malformed, bad, received_at, declared, tcompany, tname, "
+    "temail, token, ok, http_method, reason,")
 
 VALIDATE_ATTACHMENTS_SQL = """
 SELECT request_id, CAST(len(files) AS INTEGER) AS files_sent, CAST(len(nonempty) AS INTEGER) AS nonempty,

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from formsift.plans import analytics, catalog, download, merges, reports, roster, signup, submission
+from formsift.plans import analytics, catalog, download, gates, merges, reports, roster, signup, submission
 from formsift.sources.tables import SCHEMAS
 
 ORACLES = [
@@ -32,6 +32,14 @@ ORACLES = [
     ("subscriber_outbox", signup.subscriber_outbox, signup.SUBSCRIBER_OUTBOX_SQL),
     ("validate_attachments", submission.validate_attachments, submission.VALIDATE_ATTACHMENTS_SQL),
     ("bot_ip_leaderboard", reports.bot_ip_leaderboard, reports.BOT_IP_LEADERBOARD_SQL),
+    ("flag_honeypots", gates.flag_honeypots, gates.FLAG_HONEYPOTS_SQL),
+    ("validate_contacts", gates.validate_contacts, gates.VALIDATE_CONTACTS_SQL),
+    ("verify_challenges", gates.verify_challenges, gates.VERIFY_CHALLENGES_SQL),
+    ("screen_requests", gates.screen_requests, gates.SCREEN_REQUESTS_SQL),
+    ("challenge_outbox", gates.challenge_outbox, gates.CHALLENGE_OUTBOX_SQL),
+    ("submission_type_mix", reports.submission_type_mix, reports.SUBMISSION_TYPE_MIX_SQL),
+    ("submitter_history", reports.submitter_history, reports.SUBMITTER_HISTORY_SQL),
+    ("unanswered_outbox", reports.unanswered_outbox, reports.UNANSWERED_OUTBOX_SQL),
 ]
 
 
