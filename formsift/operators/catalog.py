@@ -11,8 +11,6 @@ from formsift.functions import initials, js_trim
 
 PEOPLE_COLUMNS = ["kind", "pos", "name", "photo", "initials", "affil", "bio", "site", "position",
                   "credit", "href", "link_count"]
-LISTING_COLUMNS = ["kind", "pos", "link_pos", "title", "when_text", "where_text", "description",
-                   "authors", "citation", "label", "href"]
 
 
 def _initials_if_no_photo():

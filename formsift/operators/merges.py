@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formsift.operators.roster import ROSTER_COLUMNS, normalised_confirmations
+from formsift.operators.roster import normalised_confirmations
 from formsift.operators.signups import classify_list_reply, provider_replies_for
 
 OUTCOME_COLUMNS = ["request_id", "endpoint", "received_at", "reason", "status"]

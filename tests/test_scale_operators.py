@@ -5,8 +5,6 @@ import datetime as dt
 import math
 import random
 
-from pyspark.sql import functions as F
-
 from formsift.operators.graph import connected_components
 from formsift.operators.quantiles import nearest_rank
 from formsift.operators.sessions import ip_sessions

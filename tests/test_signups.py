@@ -3,8 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from formsift.config import ARCHIVE
 from formsift.operators import signups as ops
 
