@@ -91,7 +91,7 @@ def submission_stream(spark: SparkSession, source: str, tables: str, out: str, c
         reqs = batch.drop("parts")
         parts = batch.select("request_id", F.explode("parts").alias("p")).select("request_id", "p.*")
         triaged = subops.triage_submissions(subops.assemble_submissions(reqs, parts), verdicts, settings)
-        settled = subops.assign_ids(note.settle_submissions(triaged, replies)).cache()
+        settled = subops.assign_ids(note.settle_submissions(triaged, replies)).persist()
         ready = settled.filter(F.col("reason").isin("pending", "accepted", "notify_failed")) \
             .withColumn("reason", F.lit("ready"))
         as_written = settled.withColumn("reason", F.when(F.col("reason").isin("pending", "accepted", "notify_failed"),
