@@ -16,7 +16,7 @@ from formsift.operators.downloads import OUTCOME_COLUMNS as DOWNLOAD_COLUMNS
 from formsift.operators.downloads import parse_downloads, resolve_downloads
 from formsift.sources import read
 from formsift.sources.tables import SCHEMAS
-from formsift.streaming.common import distinct_requests, read_log_stream, start
+from formsift.streaming.common import distinct_requests, first_deliveries, read_log_stream, start
 
 SIGNUP_COLUMNS = ["request_id", "received_at", "email", "reason", "status"]
 SUBMIT_COLUMNS = ["request_id", "received_at", "reason", "status", "submission_id"]
@@ -29,7 +29,7 @@ def signup_stream(spark: SparkSession, source: str, tables: str, out: str, check
     Each micro-batch writes its outcomes and subscriber outbox."""
     verdicts = read(spark, tables, "challenge_verdicts")
     replies = read(spark, tables, "provider_replies")
-    stream = distinct_requests(read_log_stream(spark, source, "signup_requests")).drop("_ingest")
+    stream = first_deliveries(read_log_stream(spark, source, "signup_requests"))
 
     def build(batch: DataFrame) -> dict[str, DataFrame]:
         settled = sops.settle_signups(sops.triage_signups(sops.parse_signups(batch), verdicts, settings),
@@ -54,7 +54,7 @@ def download_stream(spark: SparkSession, source: str, tables: str, out: str, che
                     settings: Settings = ARCHIVE, available_now: bool = True) -> StreamingQuery:
     """Resolve downloads as they arrive against the static object store."""
     versions = read(spark, tables, "object_versions")
-    stream = distinct_requests(read_log_stream(spark, source, "download_requests")).drop("_ingest")
+    stream = first_deliveries(read_log_stream(spark, source, "download_requests"))
 
     def build(batch: DataFrame) -> dict[str, DataFrame]:
         return {"outcomes": resolve_downloads(parse_downloads(batch), versions, settings).select(*DOWNLOAD_COLUMNS)}
@@ -85,7 +85,7 @@ def submission_stream(spark: SparkSession, source: str, tables: str, out: str, c
     replies = read(spark, tables, "provider_replies")
     configure_stream = (spark.readStream.schema(NESTED_SUBMISSION).option("maxFilesPerTrigger", 1)
                         .parquet(source))
-    stream = distinct_requests(configure_stream).drop("_ingest")
+    stream = first_deliveries(configure_stream)
 
     def build(batch: DataFrame) -> dict[str, DataFrame]:
         reqs = batch.drop("parts")
