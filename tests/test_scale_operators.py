@@ -5,7 +5,7 @@ import datetime as dt
 import math
 import random
 
-from formsift.operators.graph import connected_components
+from formsift.operators.graph import connected_components, ring_components
 from formsift.operators.quantiles import nearest_rank
 from formsift.operators.sessions import ip_sessions
 
@@ -83,7 +83,23 @@ def test_components_match_union_find(spark, tmp_path):
     for e in emails:
         comp.setdefault(find(e), []).append(e)
     want = {e: min(members) for members in comp.values() for e in members}
-    edf = spark.createDataFrame(sorted(edges), "email string, ip string")
-    ndf = spark.createDataFrame([(e,) for e in emails], "email string")
-    got = {r["email"]: r["component"] for r in connected_components(edf, ndf, str(tmp_path)).collect()}
-    assert got == want
+    linked = {e for e, _ in edges}
+    edf = spark.createDataFrame([(e, "ip:" + ip) for e, ip in sorted(edges)], "a string, b string")
+    found = {r["node"]: r["component"] for r in connected_components(edf, str(tmp_path)).collect()}
+    groups = {}
+    for e in linked:
+        groups.setdefault(found[e], set()).add(e)
+    assert {e: min(g) for g in groups.values() for e in g} == {e: want[e] for e in linked}
+
+
+def test_long_chain_is_one_component(spark, tmp_path):
+    chain = spark.range(1000).selectExpr("id as a", "id + 1 as b")
+    found = connected_components(chain, str(tmp_path)).collect()
+    assert len(found) == 1001 and {r["component"] for r in found} == {0}
+
+
+def test_ring_sizes(spark, tmp_path):
+    rows = [(1, "a@x.example", "1"), (2, "b@x.example", "1"), (3, "b@x.example", "2"), (4, "c@x.example", "2"),
+            (5, "c@x.example", None), (6, "d@x.example", "3"), (7, "e@x.example", "")]
+    requests = spark.createDataFrame(rows, "request_id bigint, email string, ip string")
+    assert [tuple(r) for r in ring_components(requests, str(tmp_path)).collect()] == [("a@x.example", 3, 2, 5)]
