@@ -1,8 +1,10 @@
 """Links between texts that share a bucket and pass an exact check.
 
-In every bucket all texts are compared with the first; only those unlike it are
-compared with the rest. A crowd of copies so costs one comparison each, and no
-pair that could join two groups is left out.
+First every text is compared with one of its bucket, drawn anew for each, and
+what is alike is joined into groups. Copies then nearly always sit in one group,
+at one comparison a bucket each. Texts that were unlike the one drawn are then
+compared with all texts of their buckets outside their own group, so no pair that
+could still join two groups is left out.
 """
 
 from __future__ import annotations
@@ -12,31 +14,44 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formsift.operators.graph import connected_components
 from formsift.session import write_table
 
 
-def similar_links(keyed: DataFrame, content: Callable[[DataFrame], DataFrame], alike: Column, work: str) -> DataFrame:
-    """Links (a, b) that join all texts which share a bucket and are alike,
-    directly or over others.
+def similar_groups(keyed: DataFrame, near: Callable[[Column, Column], Column], content: Callable[[DataFrame], DataFrame],
+                   alike: Column, work: str) -> DataFrame:
+    """(node, component) of every text that is alike to another, directly or over
+    others; the component is the lowest id of its group.
 
-    ``keyed`` has (place, key), a row for each bucket of a text. ``content`` takes
-    the places (place) that have company and adds ``content``; ``alike`` decides on
-    a_content and b_content.
+    ``keyed`` has (id, key, sketch), a row for each bucket of a text. Only pairs
+    whose sketches are ``near`` are checked. ``content`` takes the ids that have
+    company and adds ``content``; ``alike`` decides on a_content and b_content.
     """
-    heads = keyed.groupBy("key").agg(F.min("place").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    members = write_table(keyed.join(heads, "key"), f"{work}/members")
-    contents = write_table(content(members.select("place").distinct()), f"{work}/contents")
+    drawn = F.min(F.struct(F.xxhash64("id", "key").alias("order"), "id", "sketch"))
+    heads = (keyed.groupBy("key").agg(drawn.alias("drawn"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+             .select("key", F.col("drawn.id").alias("head"), F.col("drawn.sketch").alias("head_sketch")))
+    members = write_table(keyed.join(write_table(heads, f"{work}/heads"), "key"), f"{work}/members")
+    contents = write_table(content(members.select("id").distinct()), f"{work}/contents")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return (pairs.distinct().join(contents.select(F.col("place").alias("a"), F.col("content").alias("a_content")), "a")
-                .join(contents.select(F.col("place").alias("b"), F.col("content").alias("b_content")), "b")
+        return (pairs.distinct().join(contents.select(F.col("id").alias("a"), F.col("content").alias("a_content")), "a")
+                .join(contents.select(F.col("id").alias("b"), F.col("content").alias("b_content")), "b")
                 .select("a", "b", alike.alias("alike")))
 
-    first = write_table(verified(members.filter("place != head").select(F.col("head").alias("a"), F.col("place").alias("b"))),
+    first = write_table(verified(members.filter((F.col("id") != F.col("head")) & near(F.col("sketch"), F.col("head_sketch")))
+                                 .select(F.col("head").alias("a"), F.col("id").alias("b"))),
                         f"{work}/first")
-    unlike = first.filter("not alike").select(F.col("a").alias("head"), F.col("b").alias("place"))
-    odd = members.join(unlike, ["head", "place"]).select("key", "head", F.col("place").alias("odd"))
-    rest = (odd.join(members.select("key", "place"), "key").filter("place != odd and place != head")
-            .select(F.least("odd", "place").alias("a"), F.greatest("odd", "place").alias("b")))
-    return write_table(first.filter("alike").select("a", "b").unionByName(verified(rest).filter("alike").select("a", "b")),
-                       f"{work}/links")
+    links = first.filter("alike").select("a", "b")
+    groups = write_table(connected_components(links, f"{work}/near"), f"{work}/groups")
+    grouped = (members.join(groups, F.col("id") == F.col("node"), "left")
+               .select("key", "head", "id", "sketch", F.coalesce("component", "id").alias("group")))
+    met = links.select(F.col("a").alias("head"), F.col("b").alias("id"))
+    odd = (grouped.filter("id != head").join(met, ["head", "id"], "left_anti")
+           .select("key", F.col("id").alias("odd"), F.col("group").alias("odd_group"), F.col("sketch").alias("odd_sketch")))
+    others = grouped.filter("id != head").select(F.col("key").alias("k"), "id", "group", "sketch")
+    apart = ((F.col("key") == F.col("k")) & (F.col("group") != F.col("odd_group")) & near(F.col("sketch"), F.col("odd_sketch")))
+    rest = odd.join(others, apart).select(F.least("odd", "id").alias("a"), F.greatest("odd", "id").alias("b"))
+    more = write_table(verified(rest).filter("alike").select("a", "b"), f"{work}/more")
+    if more.isEmpty():
+        return groups
+    return connected_components(links.unionByName(more), f"{work}/all")

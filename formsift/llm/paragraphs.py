@@ -16,9 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsift.llm.candidates import similar_links
+from formsift.llm.candidates import similar_groups
 from formsift.llm.text import words
-from formsift.operators.graph import connected_components
 from formsift.session import output_dir, write_table
 
 HASHES = 100
@@ -44,7 +43,7 @@ def signature(found: list[bytes], shingle: int, mix: np.ndarray) -> np.ndarray:
 
 def paragraph_bands(docs: DataFrame, min_words: int, shingle: int, rows: int, hashes: int = HASHES) -> DataFrame:
     """(doc_id, paragraph, n_words, same, bands) of every paragraph of at least
-    ``min_words`` words; ``same`` is a digest of its words."""
+    ``min_words`` words; ``same`` is a hash of its words."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     mix = np.random.default_rng(1).integers(1, 2 ** 63, hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     used = hashes // rows * rows
@@ -59,15 +58,15 @@ def paragraph_bands(docs: DataFrame, min_words: int, shingle: int, rows: int, ha
                         continue
                     low = signature(found, shingle, mix)[:used].reshape(-1, rows)
                     bands = [xxhash.xxh64_intdigest(band.tobytes(), seed) for seed, band in enumerate(low)]
-                    values = (doc_id, number, len(found), xxhash.xxh128_digest(b" ".join(found)), np.array(bands, np.uint64).view(np.int64))
+                    values = (doc_id, number, len(found), np.uint64(xxhash.xxh64_intdigest(b" ".join(found))).view(np.int64), np.array(bands, np.uint64).view(np.int64))
                     for column, value in zip(out, values):
                         column.append(value)
-            types = [b.schema.field(0).type, pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
+            types = [b.schema.field(0).type, pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types)],
                                              names=["doc_id", "paragraph", "n_words", "same", "bands"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, paragraph int, n_words int, same binary, bands array<long>")
+        run, f"doc_id {kind}, paragraph int, n_words int, same long, bands array<long>")
 
 
 def repeated_paragraphs(docs: DataFrame, min_words: int = 40, shingle: int = 5, similarity: float = 0.8,
@@ -87,22 +86,23 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 40, shingle: int = 5,
     firsts = write_table(found.groupBy("same").agg(F.min(place).alias("place"), F.count_distinct(place).alias("n"),
                                                    F.first("bands").alias("bands")), f"{work}/distinct")
 
-    def shingles(places: DataFrame) -> DataFrame:
-        """Distinct shingle hashes of the paragraphs at ``places``."""
-        lines = (docs.join(places.select("place.doc_id").distinct(), "doc_id", "left_semi")
-                 .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")))
-        w = lines.select(place.alias("place"), words(F.col("line")).alias("w")).join(places, "place")
+    def shingles(ids: DataFrame) -> DataFrame:
+        """Distinct shingle hashes of the paragraphs ``ids``."""
+        at = write_table(firsts.join(ids, firsts["same"] == ids["id"]).select("id", "place.doc_id", "place.paragraph"), f"{work}/at")
+        lines = (docs.join(at.groupBy("doc_id").agg(F.collect_set(F.struct("paragraph", "id")).alias("at")), "doc_id")
+                 .withColumn("lines", F.split("text", "\n")).select("lines", F.explode("at").alias("at"))
+                 .select("at.id", words(F.get("lines", F.col("at.paragraph"))).alias("w")))
         window = F.transform(F.sequence(F.lit(1), F.greatest(F.size("w") - shingle + 1, F.lit(1))),
                              lambda i: F.xxhash64(F.slice("w", i, shingle)))
-        return w.groupBy("place").agg(F.min(F.array_distinct(window)).alias("content"))
+        return lines.groupBy("id").agg(F.min(F.array_distinct(window)).alias("content"))
 
     shared = F.size(F.array_intersect(F.col("a_content"), F.col("b_content")))
     alike = shared >= similarity * (F.size(F.col("a_content")) + F.size(F.col("b_content")) - shared) - 1e-9
-    links = similar_links(firsts.select("place", F.explode("bands").alias("key")), shingles, alike, work)
-    groups = connected_components(links, f"{work}/components")
-    named = (firsts.join(groups, F.col("place") == F.col("node"), "left")
-             .filter("n > 1 or component is not null")
-             .select("same", F.coalesce("component", "place").alias("first")))
+    keyed = firsts.select(F.col("same").alias("id"), F.explode("bands").alias("key"), F.lit(0).alias("sketch"))
+    groups = similar_groups(keyed, lambda a, b: F.lit(True), shingles, alike, work)
+    joined = write_table(firsts.join(groups, firsts["same"] == groups["node"], "left").filter("n > 1 or component is not null")
+                         .select("same", "place", F.coalesce("component", "same").alias("group")), f"{work}/joined")
+    named = joined.join(joined.groupBy("group").agg(F.min("place").alias("first")), "group").select("same", "first")
     return (found.select("doc_id", "paragraph", "n_words", "same").distinct().join(write_table(named, f"{work}/named"), "same")
             .select("doc_id", "paragraph", "n_words", F.col("first.doc_id").alias("first_doc_id"),
                     F.col("first.paragraph").alias("first_paragraph"), (place != F.col("first")).alias("removed")))
