@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formsift.llm.space import release_shuffles
 from formsift.operators.graph import connected_components
 from formsift.session import write_table
 
@@ -32,6 +33,7 @@ def similar_groups(keyed: DataFrame, near: Callable[[Column, Column], Column], c
              .select("key", F.col("drawn.id").alias("head"), F.col("drawn.sketch").alias("head_sketch")))
     members = write_table(keyed.join(write_table(heads, f"{work}/heads"), "key"), f"{work}/members")
     contents = write_table(content(members.select("id").distinct()), f"{work}/contents")
+    release_shuffles(keyed.sparkSession)
 
     def verified(pairs: DataFrame) -> DataFrame:
         return (pairs.distinct().join(contents.select(F.col("id").alias("a"), F.col("content").alias("a_content")), "a")
