@@ -138,7 +138,8 @@ def _sized(docs: DataFrame, work: str) -> DataFrame:
 
 def mix_report(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """What the mix takes of every document: doc_id, size (words), source_size,
-    target and taken (words, repeats counted). A null text has size 0; a null
+    target and taken (words, repeats counted). A source's taken words are off its
+    target by less than one document. A null text has size 0; a null
     source is a source of its own; repeated rows are taken alike; an empty
     table gives no rows."""
     work = output_dir(docs.sparkSession, "mix")
