@@ -68,7 +68,7 @@ def _element_text(e: Column) -> Column:
     commas; their string elements are taken from the JSON text."""
     k = _kind(e)
     return (F.when(e.isNull() | (k == "VOID"), F.lit(""))
-            .when(k.startswith("ARRAY"), F.regexp_replace(F.to_json(e), r'[\[\]"]|null', ""))
+            .when(k.startswith("ARRAY"), F.regexp_replace(F.to_json(e), r'"((?:[^"\\]|\\.)*)"|null|[\[\]]', "$1"))
             .otherwise(_scalar_text(e, k)))
 
 

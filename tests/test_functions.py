@@ -73,3 +73,15 @@ def test_initials(spark):
 def test_kilobytes(spark):
     df = spark.createDataFrame([(v,) for v in [511, 512, 1536, 2560, 8388608]], "s long")
     assert [r[0] for r in df.select(kilobytes("s")).collect()] == [0, 1, 2, 3, 8192]
+
+
+def test_nested_array_text_keeps_null_inside_words(spark):
+    from formsift.functions.jsonish import js_text
+    v = spark.range(1).select(js_text(F.parse_json(F.lit('[["annullen@b.example", null], "x"]'))).alias("t")).first()
+    assert v["t"] == "annullen@b.example,,x"
+
+
+def test_empty_partitioned_table_reads_back(spark, tmp_path):
+    from formsift.session import write_table
+    none = spark.createDataFrame([], "key string, day date")
+    assert write_table(none, f"{tmp_path}/t", partition_by=["day"]).collect() == []

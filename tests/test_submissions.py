@@ -102,7 +102,7 @@ def test_text_digest(spark):
         "Files:\n  fig (1).png (2 KB) -> https://site.example/api/file?key=submissions%2F2024-01-01-0a1b2c3d"
         "%2Ffig%20_1_.png&token=t")
     assert out["subject"] == "Example submission: method — Ada Cole"
-    assert "<strong>Affiliation</strong><br> </p>" in out["html"]
+    assert ">Affiliation</th><td> </td>" in out["html"]
 
 
 def test_summary_keeps_unusual_values(spark):
