@@ -19,30 +19,32 @@ from formsift.operators.graph import connected_components
 from formsift.session import write_table
 
 
-def similar_groups(keyed: DataFrame, near: Callable[[Column, Column], Column], content: Callable[[DataFrame], DataFrame],
+def similar_groups(keyed: DataFrame, near: Callable[[Column, Column], Column], content: Callable[[DataFrame, str], DataFrame],
                    alike: Column, work: str) -> DataFrame:
     """(node, component) of every text that is alike to another, directly or over
     others; the component is the lowest id of its group.
 
     ``keyed`` has (id, key, sketch), a row for each bucket of a text. Only pairs
-    whose sketches are ``near`` are checked. ``content`` takes the ids that have
-    company and adds ``content``; ``alike`` decides on a_content and b_content.
+    whose sketches are ``near`` are checked. ``content`` takes the ids of such pairs
+    and a folder to work in, and adds ``content``; ``alike`` decides on a_content and
+    b_content.
     """
     drawn = F.min(F.struct(F.xxhash64("id", "key").alias("order"), "id", "sketch"))
     heads = (keyed.groupBy("key").agg(drawn.alias("drawn"), F.count(F.lit(1)).alias("n")).filter("n > 1")
              .select("key", F.col("drawn.id").alias("head"), F.col("drawn.sketch").alias("head_sketch")))
     members = write_table(keyed.join(write_table(heads, f"{work}/heads"), "key"), f"{work}/members")
-    contents = write_table(content(members.select("id").distinct()), f"{work}/contents")
-    release_shuffles(keyed.sparkSession)
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        return (pairs.distinct().join(contents.select(F.col("id").alias("a"), F.col("content").alias("a_content")), "a")
-                .join(contents.select(F.col("id").alias("b"), F.col("content").alias("b_content")), "b")
-                .select("a", "b", alike.alias("alike")))
-
-    first = write_table(verified(members.filter((F.col("id") != F.col("head")) & near(F.col("sketch"), F.col("head_sketch")))
-                                 .select(F.col("head").alias("a"), F.col("id").alias("b"))),
-                        f"{work}/first")
+    def verified(pairs: DataFrame, folder: str) -> DataFrame:
+        pairs = write_table(pairs.distinct(), f"{folder}/pairs")
+        ids = write_table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{folder}/ids")
+        contents = write_table(content(ids, folder), f"{folder}/contents")
+        release_shuffles(keyed.sparkSession)
+        return write_table(pairs.join(contents.select(F.col("id").alias("a"), F.col("content").alias("a_content")), "a")
+                           .join(contents.select(F.col("id").alias("b"), F.col("content").alias("b_content")), "b")
+                           .select("a", "b", alike.alias("alike")), f"{folder}/verified")
+
+    first = verified(members.filter((F.col("id") != F.col("head")) & near(F.col("sketch"), F.col("head_sketch")))
+                     .select(F.col("head").alias("a"), F.col("id").alias("b")), f"{work}/first")
     links = first.filter("alike").select("a", "b")
     groups = write_table(connected_components(links, f"{work}/near"), f"{work}/groups")
     grouped = (members.join(groups, F.col("id") == F.col("node"), "left")
@@ -53,7 +55,7 @@ def similar_groups(keyed: DataFrame, near: Callable[[Column, Column], Column], c
     others = grouped.filter("id != head").select(F.col("key").alias("k"), "id", "group", "sketch")
     apart = ((F.col("key") == F.col("k")) & (F.col("group") != F.col("odd_group")) & near(F.col("sketch"), F.col("odd_sketch")))
     rest = odd.join(others, apart).select(F.least("odd", "id").alias("a"), F.greatest("odd", "id").alias("b"))
-    more = write_table(verified(rest).filter("alike").select("a", "b"), f"{work}/more")
+    more = verified(rest, f"{work}/more").filter("alike").select("a", "b")
     if more.isEmpty():
         return groups
     return connected_components(links.unionByName(more), f"{work}/all")

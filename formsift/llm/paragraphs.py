@@ -86,9 +86,9 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 40, shingle: int = 5,
     firsts = write_table(found.groupBy("same").agg(F.min(place).alias("place"), F.count_distinct(place).alias("n"),
                                                    F.first("bands").alias("bands")), f"{work}/distinct")
 
-    def shingles(ids: DataFrame) -> DataFrame:
+    def shingles(ids: DataFrame, folder: str) -> DataFrame:
         """Distinct shingle hashes of the paragraphs ``ids``."""
-        at = write_table(firsts.join(ids, firsts["same"] == ids["id"]).select("id", "place.doc_id", "place.paragraph"), f"{work}/at")
+        at = write_table(firsts.join(ids, firsts["same"] == ids["id"]).select("id", "place.doc_id", "place.paragraph"), f"{folder}/at")
         lines = (docs.join(at.groupBy("doc_id").agg(F.collect_set(F.struct("paragraph", "id")).alias("at")), "doc_id")
                  .withColumn("lines", F.split("text", "\n")).select("lines", F.explode("at").alias("at"))
                  .select("at.id", words(F.get("lines", F.col("at.paragraph"))).alias("w")))
