@@ -29,19 +29,22 @@ def similar_groups(keyed: DataFrame, near: Callable[[Column, Column], Column], c
     and a folder to work in, and adds ``content``; ``alike`` decides on a_content and
     b_content.
     """
-    drawn = F.min(F.struct(F.xxhash64("id", "key").alias("order"), "id", "sketch"))
-    heads = (keyed.groupBy("key").agg(drawn.alias("drawn"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-             .select("key", F.col("drawn.id").alias("head"), F.col("drawn.sketch").alias("head_sketch")))
+    order = F.xxhash64("id", "key")
+    heads = (keyed.groupBy("key").agg(F.min_by("id", order).alias("head"), F.min_by("sketch", order).alias("head_sketch"),
+                                      F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
     members = write_table(keyed.join(write_table(heads, f"{work}/heads"), "key"), f"{work}/members")
+    release_shuffles(keyed.sparkSession)
 
     def verified(pairs: DataFrame, folder: str) -> DataFrame:
         pairs = write_table(pairs.distinct(), f"{folder}/pairs")
         ids = write_table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{folder}/ids")
         contents = write_table(content(ids, folder), f"{folder}/contents")
         release_shuffles(keyed.sparkSession)
-        return write_table(pairs.join(contents.select(F.col("id").alias("a"), F.col("content").alias("a_content")), "a")
-                           .join(contents.select(F.col("id").alias("b"), F.col("content").alias("b_content")), "b")
-                           .select("a", "b", alike.alias("alike")), f"{folder}/verified")
+        checked = write_table(pairs.join(contents.select(F.col("id").alias("a"), F.col("content").alias("a_content")), "a")
+                              .join(contents.select(F.col("id").alias("b"), F.col("content").alias("b_content")), "b")
+                              .select("a", "b", alike.alias("alike")), f"{folder}/verified")
+        release_shuffles(keyed.sparkSession)
+        return checked
 
     first = verified(members.filter((F.col("id") != F.col("head")) & near(F.col("sketch"), F.col("head_sketch")))
                      .select(F.col("head").alias("a"), F.col("id").alias("b")), f"{work}/first")
