@@ -75,7 +75,7 @@ def signup_intake(spark: SparkSession, tables: str, out: str | None = None,
     write_table(settled.filter(F.col("reason").isin(*ops.READY_OUTCOMES))
                 .withColumn("reason", F.lit("ready")).transform(ops.subscriber_outbox),
                 f"{path}/subscriber_outbox")
-    write_table(signup_failures(settled), f"{path}/failure_log", mode="append")
+    write_table(signup_failures(settled), f"{path}/failure_log/form=signup")
     return outcomes
 
 

@@ -132,7 +132,7 @@ def submission_intake(spark: SparkSession, tables: str, out: str | None = None,
     write_table(objs.withColumn("day", F.to_date("received_at")), f"{path}/objects", partition_by=["day"])
     ready = base.filter(F.col("reason").isin(*READY_OUTCOMES)).withColumn("reason", F.lit("ready"))
     write_table(note.notification_outbox(ready, settings), f"{path}/notification_outbox")
-    write_table(submission_failures(base, settings), f"{path}/failure_log", mode="append")
+    write_table(submission_failures(base, settings), f"{path}/failure_log/form=submission")
     return outcomes
 
 

@@ -12,29 +12,32 @@ from formsift.operators import attachments as att
 from formsift.operators import notifications as note
 from formsift.operators import signups as sops
 from formsift.operators import submissions as subops
+from formsift.operators.audit import signup_failures
 from formsift.operators.downloads import OUTCOME_COLUMNS as DOWNLOAD_COLUMNS
 from formsift.operators.downloads import parse_downloads, resolve_downloads
 from formsift.sources import read
 from formsift.sources.tables import SCHEMAS
-from formsift.streaming.common import distinct_requests, first_deliveries, read_log_stream, start
+from formsift.streaming.common import distinct_requests, read_log_stream, start
 
 SIGNUP_COLUMNS = ["request_id", "received_at", "email", "reason", "status"]
 SUBMIT_COLUMNS = ["request_id", "received_at", "reason", "status", "submission_id"]
+REPLY_HORIZON = "7 DAYS"
 LOG_COLUMNS = ["request_id", "received_at", "http_method", "ip", "body"]
 
 
 def signup_stream(spark: SparkSession, source: str, tables: str, out: str, checkpoint: str,
                   settings: Settings = ARCHIVE, available_now: bool = True) -> StreamingQuery:
     """Triage signups as they arrive; verdicts and replies are static lookups.
-    Each micro-batch writes its outcomes and subscriber outbox."""
+    Each micro-batch writes its outcomes, subscriber outbox and failure log."""
     verdicts = read(spark, tables, "challenge_verdicts")
     replies = read(spark, tables, "provider_replies")
-    stream = first_deliveries(read_log_stream(spark, source, "signup_requests"))
+    stream = distinct_requests(read_log_stream(spark, source, "signup_requests"))
 
     def build(batch: DataFrame) -> dict[str, DataFrame]:
         settled = sops.settle_signups(sops.triage_signups(sops.parse_signups(batch), verdicts, settings),
-                                      replies).cache()
+                                      replies)
         return {"outcomes": settled.select(*SIGNUP_COLUMNS),
+                "failure_log": signup_failures(settled),
                 "subscriber_outbox": sops.subscriber_outbox(
                     settled.filter(F.col("reason").isin(*sops.READY_OUTCOMES)).withColumn("reason", F.lit("ready")))}
     return start(stream, checkpoint, out, build, available_now)
@@ -54,7 +57,7 @@ def download_stream(spark: SparkSession, source: str, tables: str, out: str, che
                     settings: Settings = ARCHIVE, available_now: bool = True) -> StreamingQuery:
     """Resolve downloads as they arrive against the static object store."""
     versions = read(spark, tables, "object_versions")
-    stream = first_deliveries(read_log_stream(spark, source, "download_requests"))
+    stream = distinct_requests(read_log_stream(spark, source, "download_requests"))
 
     def build(batch: DataFrame) -> dict[str, DataFrame]:
         return {"outcomes": resolve_downloads(parse_downloads(batch), versions, settings).select(*DOWNLOAD_COLUMNS)}
@@ -85,13 +88,13 @@ def submission_stream(spark: SparkSession, source: str, tables: str, out: str, c
     replies = read(spark, tables, "provider_replies")
     configure_stream = (spark.readStream.schema(NESTED_SUBMISSION).option("maxFilesPerTrigger", 1)
                         .parquet(source))
-    stream = first_deliveries(configure_stream)
+    stream = distinct_requests(configure_stream)
 
     def build(batch: DataFrame) -> dict[str, DataFrame]:
         reqs = batch.drop("parts")
         parts = batch.select("request_id", F.explode("parts").alias("p")).select("request_id", "p.*")
         triaged = subops.triage_submissions(subops.assemble_submissions(reqs, parts), verdicts, settings)
-        settled = subops.assign_ids(note.settle_submissions(triaged, replies)).persist()
+        settled = subops.assign_ids(note.settle_submissions(triaged, replies))
         ready = settled.filter(F.col("reason").isin("pending", "accepted", "notify_failed")) \
             .withColumn("reason", F.lit("ready"))
         as_written = settled.withColumn("reason", F.when(F.col("reason").isin("pending", "accepted", "notify_failed"),
@@ -106,28 +109,20 @@ def submission_stream(spark: SparkSession, source: str, tables: str, out: str, c
 
 def signup_reply_stream(spark: SparkSession, signup_source: str, reply_source: str, tables: str, out: str,
                         checkpoint: str, settings: Settings = ARCHIVE, available_now: bool = True) -> StreamingQuery:
-    """Join forwarded signups with list replies that arrive days later. Both
-    sides are de-duplicated and watermarked, and the join is bounded in time
-    (a reply within 7 days of the request), so its state is bounded; each
-    matched request is emitted once to an exactly-once file sink."""
+    """Join forwarded signups with list replies that arrive later. A signup
+    and its reply meet if they arrive within ``REPLY_HORIZON`` of each other,
+    whatever times they carry, so the state is bounded. Later replies are left to
+    the outcome merge. Each match is emitted once to an exactly-once file sink."""
     verdicts = read(spark, tables, "challenge_verdicts")
-    reqs = (read_log_stream(spark, signup_source, "signup_requests")
-            .withColumn("req_time", F.col("received_at").cast("timestamp"))
-            .withWatermark("req_time", "3 days")
-            .dropDuplicatesWithinWatermark(["request_id"]))
+    reqs = distinct_requests(read_log_stream(spark, signup_source, "signup_requests"))
     ready = (sops.triage_signups(sops.parse_signups(reqs), verdicts, settings)
-             .filter(F.col("reason") == "ready")
-             .select("request_id", "req_time"))
-    replies = (read_log_stream(spark, reply_source, "provider_replies")
-               .filter(F.col("provider") == "list")
-               .withColumn("reply_time", F.col("replied_at").cast("timestamp"))
-               .withWatermark("reply_time", "3 days")
-               .dropDuplicatesWithinWatermark(["request_id"])
-               .select(F.col("request_id").alias("reply_request_id"), "reply_time",
+             .filter(F.col("reason") == "ready").select("request_id", "arrived"))
+    replies = (distinct_requests(read_log_stream(spark, reply_source, "provider_replies").filter("provider = 'list'"))
+               .select(F.col("request_id").alias("reply_request_id"), F.col("arrived").alias("reply_arrived"),
                        F.col("status").alias("reply_status"), F.col("body").alias("reply_body")))
     joined = ready.join(replies, F.expr(
-        "request_id = reply_request_id AND reply_time BETWEEN req_time - INTERVAL 1 DAY "
-        "AND req_time + INTERVAL 7 DAYS"))
+        f"request_id = reply_request_id AND reply_arrived BETWEEN arrived - INTERVAL {REPLY_HORIZON} "
+        f"AND arrived + INTERVAL {REPLY_HORIZON}"))
     reason, status = sops.classify_list_reply()
     result = joined.select("request_id", reason.alias("reason"), status.alias("status"))
     w = result.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)

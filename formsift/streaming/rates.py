@@ -1,78 +1,56 @@
 """Streaming traffic counters: hourly request rates per endpoint and
 per-address bursts, with late rows counted into the window they belong to.
 
-Distinct counts cannot be merged from partial counts, so the stream keeps,
-per (window, address), the set of request ids it saw (bounded by one
-address's traffic in one window) and emits changed groups in update mode.
-Each batch of changed groups is written to its own folder; a reader takes
-the latest version of every group.
+The stream only remembers which requests arrived lately, to drop repeats. Each
+micro-batch writes its own counts, with a row for every client or address it
+saw, and a reader adds them up.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formsift.operators.signups import parse_signups
-from formsift.streaming.common import read_log_stream, start
+from formsift.streaming.common import distinct_requests, read_log_stream, start
 
-# Rows up to 3 days late must count; one more day covers delivery jitter.
-LATENESS = "4 days"
 LOGS = (("signup", "signup_requests"), ("submit", "submit_requests"), ("download", "download_requests"))
 
 
-def _latest(groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Latest emitted version of each group across all written batches."""
-    return (groups.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in groups.columns if c not in keys]),
-                                               F.col("batch_id")).alias("g"))
-            .select(*keys, "g.*"))
-
-
 def hourly_rates_stream(spark: SparkSession, sources: dict[str, str], out: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """``sources`` maps endpoint ('signup', 'submit', 'download') to a log folder."""
-    stream = None
-    for endpoint, name in LOGS:
-        # Each log gets its own watermark; the union follows the slowest log
-        # (Spark's default policy is the minimum), so a busy log never makes
-        # a quiet log's rows look late.
-        s = read_log_stream(spark, sources[endpoint], name).select(
-            F.lit(endpoint).alias("endpoint"), "request_id", "ip",
-            F.col("received_at").cast("timestamp").alias("t")).withWatermark("t", LATENESS)
-        stream = s if stream is None else stream.unionByName(s)
-    groups = (stream
-              .groupBy("endpoint", F.window("t", "1 hour").alias("w"), "ip")
-              .agg(F.collect_set("request_id").alias("ids")))
-    flat = groups.select("endpoint", F.col("w.start").cast("timestamp_ntz").alias("hour"), "ip", "ids")
-    return start(flat, checkpoint, out, lambda b: {"groups": b}, available_now, output_mode="update")
+    logs = [distinct_requests(read_log_stream(spark, sources[endpoint], name))
+            .select(F.lit(endpoint).alias("endpoint"), "ip", F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour"))
+            for endpoint, name in LOGS]
+
+    def build(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"counts": batch.groupBy("endpoint", "hour", "ip").agg(F.count(F.lit(1)).alias("requests"))}
+    return start(reduce(DataFrame.unionByName, logs), checkpoint, out, build, available_now)
 
 
 def hourly_rates_result(spark: SparkSession, out: str) -> DataFrame:
-    g = _latest(spark.read.parquet(f"{out}/groups"), ["endpoint", "hour", "ip"])
-    return (g.groupBy("endpoint", "hour")
-            .agg(F.sum(F.size("ids")).cast("long").alias("requests"),
-                 F.count(F.when(F.col("ip").isNotNull() & (F.col("ip") != ""), 1)).alias("clients")))
+    return (spark.read.parquet(f"{out}/counts").groupBy("endpoint", "hour")
+            .agg(F.sum("requests").alias("requests"), F.count_distinct(F.nullif("ip", F.lit(""))).alias("clients")))
 
 
 def bot_burst_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Per client address and 10-minute window: request ids, decoy hits and
-    distinct addresses used."""
-    s = parse_signups(read_log_stream(spark, source, "signup_requests")) \
-        .filter(F.col("ip").isNotNull() & (F.col("ip") != "")) \
-        .withColumn("t", F.col("received_at").cast("timestamp"))
-    groups = (s.withWatermark("t", LATENESS)
-              .groupBy("ip", F.window("t", "10 minutes").alias("w"))
-              .agg(F.collect_set("request_id").alias("ids"),
-                   F.collect_set(F.when(F.col("company_truthy"), F.col("request_id"))).alias("bot_ids"),
-                   F.collect_set(F.nullif(F.col("email"), F.lit(""))).alias("emails")))
-    flat = groups.select("ip", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "ids", "bot_ids", "emails")
-    return start(flat, checkpoint, out, lambda b: {"groups": b}, available_now, output_mode="update")
+    """Per client address, 10-minute window and e-mail address: requests and decoy hits."""
+    log = distinct_requests(read_log_stream(spark, source, "signup_requests")).filter("ip != ''")
+
+    def build(batch: DataFrame) -> dict[str, DataFrame]:
+        window = F.window("received_at", "10 minutes")["start"].cast("timestamp_ntz")
+        return {"counts": parse_signups(batch).groupBy("ip", window.alias("window_start"), F.nullif("email", F.lit("")).alias("email"))
+                .agg(F.count(F.lit(1)).alias("requests"), F.count_if("company_truthy").alias("honeypots"))}
+    return start(log, checkpoint, out, build, available_now)
 
 
 def bot_burst_result(spark: SparkSession, out: str, threshold: int = 20) -> DataFrame:
-    g = _latest(spark.read.parquet(f"{out}/groups"), ["ip", "window_start"])
-    return (g.select("ip", "window_start", F.size("ids").cast("long").alias("requests"),
-                     F.size("bot_ids").cast("long").alias("honeypots"), F.size("emails").cast("long").alias("emails"))
+    return (spark.read.parquet(f"{out}/counts").groupBy("ip", "window_start")
+            .agg(F.sum("requests").alias("requests"), F.sum("honeypots").alias("honeypots"),
+                 F.count_distinct("email").alias("emails"))
             .filter(F.col("requests") >= threshold))
