@@ -4,6 +4,9 @@ A paragraph is a line of text. Its MinHash signature is cut into bands, and
 paragraphs that agree on a whole band are compared by the exact Jaccard similarity
 of their word shingles. The removals are clustered: of each connected group of
 similar paragraphs the first occurrence may stay, and all others can go.
+
+Passages inside longer lines or over several short ones are no paragraphs. They
+are found word for word, wherever they start.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.llm.candidates import similar_groups
+from formsift.llm.passages import repeated_word_runs
 from formsift.llm.text import words
 from formsift.session import output_dir, write_table
 
@@ -109,5 +113,8 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 40, shingle: int = 5,
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
-    """Repeated paragraphs of all documents."""
-    return repeated_paragraphs(spark.read.parquet(f"{tables}/documents.parquet"))
+    """Repeated paragraphs of all documents, equal or similar, and every passage of
+    50 words or more that repeats word for word. A copied line can be both."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    lines = repeated_paragraphs(docs).withColumns({"word": F.lit(0), "first_word": F.lit(0)})
+    return lines.unionByName(repeated_word_runs(docs))

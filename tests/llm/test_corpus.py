@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from formsift.llm import lines, mixing, packing, pages, paragraphs, quality, rollups, simhash, urls, vectors
+from formsift.llm import lines, mixing, packing, pages, paragraphs, passages, quality, rollups, simhash, urls, vectors
 from formsift.llm.tokens import rank_file, tokenizer
 
 COLUMNS = "doc_id long, text string, lang string, source string, hash string, size string, place string"
@@ -94,6 +94,31 @@ def test_repeated_paragraphs(docs, texts):
     assert got == {a for a, x in found.items() for b, y in found.items() if a != b and len(x & y) >= 0.8 * len(x | y)}
 
 
+def test_passages_inside_and_across_lines(spark):
+    rnd = random.Random(6)
+    fresh = iter(range(10 ** 6))
+    own = lambda n: [f"w{next(fresh)}" for _ in range(n)]
+    shared, other, rows = own(51), own(90), []
+    for i in range(30):
+        found = own(rnd.randint(0, 120)) + rnd.choice([shared, shared[:49], other[rnd.randint(0, 30):][:60]]) + own(rnd.randint(0, 90))
+        rows.append((i, "".join(w + rnd.choice([" "] * 15 + ["\n", "\n\n"]) for w in found)))
+    rows += [(30, "x " * 70), (31, None), (None, rows[0][1]), rows[2]]
+    places, want = {}, {}
+    split = {d: (t or "").split() for d, t in rows if d is not None}
+    for d, w in sorted(split.items()):
+        for i in range(len(w) - 49):
+            places.setdefault(tuple(w[i:i + 50]), []).append((d, i))
+    for at in places.values():
+        want |= {(d, i): (at[0][0], (d, i) != at[0]) for d, i in at if len(at) > 1}
+    text, got = dict(r for r in rows if r[0] is not None), {}
+    for r in passages.repeated_word_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        start = sum(len(x.split()) for x in text[r["doc_id"]].split("\n")[:r["paragraph"]]) + r["word"]
+        first = sum(len(x.split()) for x in text[r["first_doc_id"]].split("\n")[:r["first_paragraph"]]) + r["first_word"]
+        assert split[r["doc_id"]][start:start + 50] == split[r["first_doc_id"]][first:first + 50]
+        got |= {(r["doc_id"], start + k): (r["first_doc_id"], r["removed"]) for k in range(r["n_words"] - 49)}
+    assert len(want) > 50 and got == want
+
+
 def test_mixing_meets_targets(docs):
     rows = mixing.mix_report(docs).collect()
     total = sum(r["size"] for r in rows)
@@ -184,5 +209,5 @@ def test_page_texts(spark):
 def test_empty_tables(docs):
     none = docs.filter("false")
     for run in (quality.keep_good_documents, lines.drop_repeated_lines, simhash.drop_near_duplicates, mixing.mix_documents,
-                paragraphs.repeated_paragraphs, lambda d: packing.pack_documents(d, rank_file())):
+                paragraphs.repeated_paragraphs, passages.repeated_word_runs, lambda d: packing.pack_documents(d, rank_file())):
         assert run(none).count() == 0
