@@ -206,6 +206,16 @@ def test_page_texts(spark):
     assert got == {i: f"Head {i}\n\nOne & two {i}" for i in range(12)} | {20: "Head 20\n\nOne & two 20\n\nRead more on this site", 21: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='elementor-widget'><h1>Head</h1></div><div class='elementor-widget'><p>Some long text</div><div class=comments>said</div>",
+    "<div class='page-with-sidebar'><h1>Head</h1><p>Some long text</p><div class=sidebar>side</div></div>",
+    "<div class='entry-header'><h1>Head</h1></div><p>Some long text</p><div class='site-header'>site</div>",
+    "<div class='layout-sidebar'><article><h1>Head</h1><p>Some long text</article><div id=comments><article class=comment>said</div></div>",
+])
+def test_names_do_not_drop_the_article(page):
+    assert pages.article_text(pages.page_tree(page), None) == "Head\n\nSome long text"
+
+
 def test_empty_tables(docs):
     none = docs.filter("false")
     for run in (quality.keep_good_documents, lines.drop_repeated_lines, simhash.drop_near_duplicates, mixing.mix_documents,
