@@ -76,6 +76,12 @@ def bit_orders(budget: int, prints: int) -> list[list[tuple[int, int]]]:
             for first in combinations(range(blocks), shared)]
 
 
+def shared_bits(orders: list[list[tuple[int, int]]], budget: int) -> int:
+    """Leading bits that a pair within the budget shares in one of the orders.
+    Blocks differ in width, so the narrowest choice decides."""
+    return min(sum(w for _, w in order[:len(order) - budget]) for order in orders)
+
+
 def _reordered(value: Column, order: list[tuple[int, int]]) -> Column:
     out, at = F.lit(0).cast("long"), 0
     for start, width in order:
@@ -137,7 +143,7 @@ def fingerprint_links(prints: DataFrame, work: str, budget: int = 4) -> DataFram
     returned is a forest a task, not all pairs."""
     total = prints.count()
     orders = bit_orders(budget, total)
-    head = sum(w for _, w in orders[0][:len(orders[0]) - budget])
+    head = shared_bits(orders, budget)
     keyed = prints.select("fingerprint", F.posexplode(F.array(*[_reordered(F.col("fingerprint"), o) for o in orders]))
                           .alias("tree", "value")).withColumn("top", F.shiftrightunsigned("value", BITS - head))
     crowded = write_table(keyed.groupBy("tree", "top").count().filter(F.col("count") > PART)

@@ -4,6 +4,7 @@ included: nulls, blanks, repeated rows and clashing column names."""
 import random
 import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -79,6 +80,20 @@ def test_trie_finds_pairs_in_crowded_subtrees():
     assert len(i) == (np.triu(np.bitwise_count(v[:, None] ^ v[None, :]) <= 3, 1)).sum()
 
 
+def test_all_differences_meet_in_six_blocks(spark, tmp_path, monkeypatch):
+    orders = simhash.bit_orders(4, 1 << 25)
+    assert len(orders[0]) == 6
+    bits = np.array(list(combinations(range(64), 4)))
+    met = np.zeros(len(bits), bool)
+    for order in orders:
+        head = [b for start, width in order for b in range(start, start + width)][:simhash.shared_bits(orders, 4)]
+        met |= ~np.isin(bits, head).any(axis=1)
+    assert met.all()
+    monkeypatch.setattr(simhash, "bit_orders", lambda budget, prints: orders)
+    pair = spark.createDataFrame([(0,), (sum(1 << 63 - b for b in (10, 21, 42, 53)),)], "fingerprint long")
+    assert simhash.fingerprint_links(pair, str(tmp_path)).count() > 0
+
+
 def test_lines_keep_the_first_occurrence(spark):
     long = " ".join(f"word{i}" for i in range(60))
     rows = [(1, f"Hello there my good old friend!\nshort\n{long}"), (2, f"hello there, my good old friend\nshort\n{long} more"),
