@@ -4,8 +4,10 @@ Only documents longer than a sequence are cut. Each task packs its own pieces:
 every piece, longest first, goes where it leaves the least room, and a local
 search then works on the sequences that aren't full. It exchanges one piece for
 one, two for one, or moves one, whenever that raises the sum of squared fills,
-which drains the emptier sequence of the two until it is gone. What stays
-underfull is pooled over the tasks and packed once more.
+which drains the emptier sequence of the two until it is gone. The emptiest are
+pooled over the tasks and packed once more. Where a search leaves a sequence's
+worth of room or more, its pieces don't suit each other, as when documents come
+sorted by length; then all that is underfull goes to the pool.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from formsift.session import output_dir
 
 SEQUENCE = 1024
 WINDOW = 16384  # pieces packed together; their ids take at most 64 MB
-OPEN = 64  # underfull sequences that each window hands on
+OPEN = 64  # underfull sequences that a well-filled window hands on
 PARTNERS = 128  # fuller bins that a bin tries to move its pieces to
 
 Bin = list[int]
@@ -146,7 +148,9 @@ def pack_documents(docs: DataFrame, ranks: bytes, size: int = SEQUENCE) -> DataF
             bins = pack(lengths, size)
             at, offset = _placed(bins, lengths)
             fill = np.bincount(at, weights=lengths).astype(np.int64)
-            short = np.argsort(fill, kind="stable")[:OPEN]
+            short = np.argsort(fill, kind="stable")
+            if size * len(bins) - sum(lengths) < size:
+                short = short[:OPEN]
             is_open = np.isin(at, short[fill[short] < size])
             out = emit(waiting, first + at, offset, is_open)
             first += len(bins)

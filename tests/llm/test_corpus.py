@@ -1,6 +1,7 @@
 """The corpus operators against brute force on small made-up rows, odd ones
 included: nulls, blanks, repeated rows and clashing column names."""
 
+import base64
 import random
 import re
 import zlib
@@ -162,6 +163,14 @@ def test_packing_round_trip(docs, texts):
     assert len(bins) <= 1.05 * sum(r["length"] for r in rows) / 128 + 1 and zlib.crc32(rows[0]["ids"]) >= 0
 
 
+def test_packing_mixes_documents_sorted_by_length(spark, monkeypatch):
+    monkeypatch.setattr(packing, "WINDOW", 500)
+    single_bytes = b"\n".join(base64.b64encode(bytes([i])) + b" %d" % i for i in range(256))
+    rows = [(i, "aaaaa" if i < 1000 else "aaa") for i in range(2000)]
+    packed = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), single_bytes, 10)
+    assert packed.count() == 2000 and packed.select("sequence_id").distinct().count() < 1100
+
+
 def test_tokens_equal_the_tokenizers_library():
     import os
 
