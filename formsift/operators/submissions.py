@@ -19,7 +19,6 @@ TEXT_FIELDS = ("type", "name", "email", "affiliation", "company", "method_name",
                "description", "base_method", "difference", "context", "rel_paper", "ref_method",
                "citation", "doi", "links", "agree", "ccby")
 FILE_STRUCT = "array<struct<pos:int,name:string,mime:string,size:bigint>>"
-ID_ROUNDS = 3
 
 
 def assemble_parts(parts: DataFrame) -> DataFrame:
@@ -121,24 +120,50 @@ ID_REASONS = ("ready", "pending", "accepted", "notify_failed", "too_many_files",
               "file_too_large", "file_type")
 
 
-def _id_digits(salt: int) -> Column:
-    h = F.xxhash64(F.lit(salt), F.col("request_id"))
-    return F.lower(F.lpad(F.hex(F.pmod(h, F.lit(1 << 32))), 8, "0"))
+ID_DIGITS = 8
+NUMBER_BITS = 20  # a group of ids holds about a million
+ISSUED_COLUMNS = "day string, id_group int, issued bigint"
 
 
-def assign_ids(triaged: DataFrame, rounds: int = ID_ROUNDS) -> DataFrame:
-    """Add ``submission_id`` ('YYYY-MM-DD-' + 8 hex digits) to rows past the
-    configuration gate. The digits are a hash of the request id, so a retried
-    task or a restarted stream gives the same id. Equal ids on one day are
-    repaired in a few rounds: the lowest request id keeps its id, the others
-    draw again with another salt."""
-    day = F.date_format(F.col("received_at"), "yyyy-MM-dd")
+def _id_place(digits: int) -> tuple[Column, Column]:
+    """The day and the group of ids that a request's id is taken from. Groups
+    spread the requests of a day by hash, so that a busy day is no single task."""
+    bits = max(4 * digits - NUMBER_BITS, 0)
+    group = F.shiftrightunsigned(F.xxhash64("request_id"), 64 - bits) if bits else F.lit(0)
+    return F.date_format("received_at", "yyyy-MM-dd"), group.cast("int")
+
+
+def issued_counts(submissions: DataFrame, digits: int = ID_DIGITS) -> DataFrame:
+    """How many ids ``submissions`` took from each day's groups, for later batches
+    of ``assign_ids``."""
+    day, group = _id_place(digits)
+    return (submissions.filter(F.col("submission_id").isNotNull())
+            .groupBy(day.alias("day"), group.alias("id_group")).agg(F.count(F.lit(1)).alias("issued")))
+
+
+def assign_ids(triaged: DataFrame, issued: DataFrame | None = None, digits: int = ID_DIGITS) -> DataFrame:
+    """Add ``submission_id`` ('YYYY-MM-DD-' + hex digits) to rows past the
+    configuration gate. No two rows get the same id.
+
+    Ids are not drawn but counted: each day's ids fall into groups, a request takes
+    the next number of its group, and a one-to-one scrambling of the numbers keeps
+    neighbours apart. Request ids grow with arrival, so rows that arrive later don't
+    change the ids of those before them. ``issued`` says how many numbers earlier
+    batches took. The job fails rather than use an id twice when a group is used up,
+    which takes nearly as many requests a day as there are ids."""
+    bits = min(4 * digits, NUMBER_BITS)
     gated = F.col("reason").isin(*ID_REASONS)
-    df = triaged.withColumn("submission_id", F.when(gated, F.concat(day, F.lit("-"), _id_digits(0))))
-    for r in range(1, rounds):
-        # Rows without an id each form their own group, so no task gets them all.
-        w = Window.partitionBy(F.coalesce(F.col("submission_id"), F.col("request_id").cast("string")))
-        clash = F.col("submission_id").isNotNull() & (F.min("request_id").over(w) != F.col("request_id"))
-        df = df.withColumn("submission_id",
-                           F.when(clash, F.concat(day, F.lit("-"), _id_digits(r))).otherwise(F.col("submission_id")))
-    return df
+    day, group = _id_place(digits)
+    df = triaged.withColumn("id_day", day).withColumn("id_group", group)
+    number = F.row_number().over(Window.partitionBy(gated, "id_day", "id_group").orderBy("request_id")) - 1
+    df = df.withColumn("id_number", number.cast("long"))
+    if issued is not None:
+        before = issued.groupBy(F.col("day").alias("id_day"), "id_group").agg(F.sum("issued").alias("id_before"))
+        df = (df.join(before, ["id_day", "id_group"], "left")
+              .withColumn("id_number", F.col("id_number") + F.coalesce("id_before", F.lit(0))).drop("id_before"))
+    free = F.when(F.col("id_number") < 1 << bits, F.col("id_number")).otherwise(
+        F.raise_error(F.concat(F.lit("no submission ids left on "), F.col("id_day"))).cast("long"))
+    scrambled = (free * 0x9E375 + F.pmod(F.xxhash64("id_day", "id_group"), F.lit(1 << bits))).bitwiseAND(F.lit((1 << bits) - 1))
+    code = F.shiftleft(F.col("id_group").cast("long"), bits) + scrambled
+    full = F.concat("id_day", F.lit("-"), F.lpad(F.lower(F.hex(code)), digits, "0"))
+    return df.withColumn("submission_id", F.when(gated, full)).drop("id_day", "id_group", "id_number")

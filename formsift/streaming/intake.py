@@ -15,6 +15,7 @@ from formsift.operators import submissions as subops
 from formsift.operators.audit import signup_failures
 from formsift.operators.downloads import OUTCOME_COLUMNS as DOWNLOAD_COLUMNS
 from formsift.operators.downloads import parse_downloads, resolve_downloads
+from formsift.session import read_or_empty
 from formsift.sources import read
 from formsift.sources.tables import SCHEMAS
 from formsift.streaming.common import distinct_requests, read_log_stream, start
@@ -33,7 +34,7 @@ def signup_stream(spark: SparkSession, source: str, tables: str, out: str, check
     replies = read(spark, tables, "provider_replies")
     stream = distinct_requests(read_log_stream(spark, source, "signup_requests"))
 
-    def build(batch: DataFrame) -> dict[str, DataFrame]:
+    def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         settled = sops.settle_signups(sops.triage_signups(sops.parse_signups(batch), verdicts, settings),
                                       replies)
         return {"outcomes": settled.select(*SIGNUP_COLUMNS),
@@ -59,7 +60,7 @@ def download_stream(spark: SparkSession, source: str, tables: str, out: str, che
     versions = read(spark, tables, "object_versions")
     stream = distinct_requests(read_log_stream(spark, source, "download_requests"))
 
-    def build(batch: DataFrame) -> dict[str, DataFrame]:
+    def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         return {"outcomes": resolve_downloads(parse_downloads(batch), versions, settings).select(*DOWNLOAD_COLUMNS)}
     return start(stream, checkpoint, out, build, available_now)
 
@@ -81,26 +82,34 @@ def nest_submissions(requests: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def submission_stream(spark: SparkSession, source: str, tables: str, out: str, checkpoint: str,
-                      settings: Settings = ARCHIVE, available_now: bool = True) -> StreamingQuery:
+                      settings: Settings = ARCHIVE, available_now: bool = True,
+                      id_digits: int = subops.ID_DIGITS) -> StreamingQuery:
     """Triage nested submission records per micro-batch and write outcomes,
-    manifest, stored objects and the notification outbox for the batch."""
+    manifest, stored objects and the notification outbox for the batch.
+
+    Every batch also writes how many submission ids it took. The next ones go on
+    from there, and a replayed batch counts only what came before it, so ids are
+    never used twice and don't change."""
     verdicts = read(spark, tables, "challenge_verdicts")
     replies = read(spark, tables, "provider_replies")
     configure_stream = (spark.readStream.schema(NESTED_SUBMISSION).option("maxFilesPerTrigger", 1)
                         .parquet(source))
     stream = distinct_requests(configure_stream)
 
-    def build(batch: DataFrame) -> dict[str, DataFrame]:
+    def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         reqs = batch.drop("parts")
         parts = batch.select("request_id", F.explode("parts").alias("p")).select("request_id", "p.*")
         triaged = subops.triage_submissions(subops.assemble_submissions(reqs, parts), verdicts, settings)
-        settled = subops.assign_ids(note.settle_submissions(triaged, replies))
+        issued = read_or_empty(spark, f"{out}/issued_ids", f"{subops.ISSUED_COLUMNS}, batch_id bigint")
+        settled = subops.assign_ids(note.settle_submissions(triaged, replies),
+                                    issued.filter(F.col("batch_id") < batch_id), id_digits)
         ready = settled.filter(F.col("reason").isin("pending", "accepted", "notify_failed")) \
             .withColumn("reason", F.lit("ready"))
         as_written = settled.withColumn("reason", F.when(F.col("reason").isin("pending", "accepted", "notify_failed"),
                                                          F.lit("ready")).otherwise(F.col("reason")))
         manifest = att.attachment_manifest(as_written)
         return {"outcomes": settled.select(*SUBMIT_COLUMNS),
+                "issued_ids": subops.issued_counts(settled, id_digits),
                 "manifest": manifest.select(*att.MANIFEST_COLUMNS, F.to_date("received_at").alias("day")),
                 "objects": att.store_attachments(manifest, parts).withColumn("day", F.to_date("received_at")),
                 "notification_outbox": note.notification_outbox(ready, settings)}

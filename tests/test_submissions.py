@@ -3,12 +3,15 @@ tokens are made up for the test."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from formsift.config import ARCHIVE
 from formsift.operators import attachments as att
 from formsift.operators import notifications as note
 from formsift.operators import submissions as ops
+from formsift.sources.tables import SCHEMAS
+from formsift.streaming import intake
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
 REQ = ("request_id bigint, received_at timestamp_ntz, http_method string, ip string, url string, "
@@ -122,3 +125,46 @@ def test_mail_replies(spark):
            for r in note.settle_submissions(df, replies).collect()}
     assert got == {1: ("accepted", 200, True), 2: ("notify_failed", 502, False), 3: ("pending", None, False),
                    4: ("honeypot", 200, False)}
+
+
+def with_ids(spark, ids, **how):
+    rows = spark.createDataFrame([(i, T0 + dt.timedelta(days=i % 2), "ready" if i % 5 else "honeypot") for i in ids],
+                                 "request_id bigint, received_at timestamp_ntz, reason string")
+    return ops.assign_ids(rows, **how)
+
+
+def test_ids_run_out_before_they_repeat(spark):
+    got = with_ids(spark, range(640), digits=2).collect()           # 256 ids a day, each of them needed
+    ids = [r["submission_id"] for r in got if r["submission_id"]]
+    assert len(ids) == 512 == len(set(ids)) and all(len(i) == 13 for i in ids)
+    assert all((r["submission_id"] is None) == (r["reason"] == "honeypot") for r in got)
+    with pytest.raises(Exception, match="no submission ids left on 2024-01-01"):
+        with_ids(spark, range(660), digits=2).collect()
+
+
+def test_later_requests_leave_ids_as_they_are(spark):
+    few, all_ = ({r["request_id"]: r["submission_id"] for r in with_ids(spark, range(n)).collect()} for n in (100, 400))
+    assert few == {i: s for i, s in all_.items() if i < 100}
+
+
+def test_batches_continue_the_ids(spark):
+    first = with_ids(spark, range(0, 640, 2), digits=2)
+    second = with_ids(spark, range(1, 640, 2), issued=ops.issued_counts(first, 2), digits=2)
+    ids = [r["submission_id"] for r in first.unionByName(second).collect() if r["submission_id"]]
+    assert len(ids) == 512 == len(set(ids))
+
+
+def test_stream_never_repeats_an_id(spark, tmp_path):
+    """Micro-batches share 256 ids; a restart from the checkpoint goes on with the rest."""
+    reqs = [request(i) for i in range(240)]
+    parts = spark.createDataFrame([p for _, ps in reqs for p in ps], PARTS)
+    nested = intake.nest_submissions(spark.createDataFrame([r for r, _ in reqs], REQ), parts).cache()
+    spark.createDataFrame([(i, True, [], T0) for i in range(240)], VERDICTS).write.parquet(f"{tmp_path}/challenge_verdicts.parquet")
+    spark.createDataFrame([], SCHEMAS["provider_replies"]).write.parquet(f"{tmp_path}/provider_replies.parquet")
+    for k in range(3):
+        nested.filter(F.col("request_id") % 3 == k).coalesce(1).write.mode("append").parquet(f"{tmp_path}/source")
+        if k:
+            intake.submission_stream(spark, f"{tmp_path}/source", str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/checkpoint",
+                                     id_digits=2).awaitTermination()
+    ids = [r["submission_id"] for r in spark.read.parquet(f"{tmp_path}/out/outcomes").collect()]
+    assert len(ids) == 240 == len(set(ids)) and None not in ids
