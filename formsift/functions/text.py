@@ -139,3 +139,13 @@ def base_name(key) -> Column:
 def seconds_between(start, end) -> Column:
     """``end - start`` in seconds as a double (time-zone free)."""
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(1e6)
+
+
+# Ingest ids carry milliseconds since this instant (UTC) above their low 22 bits.
+INGEST_EPOCH = "2024-01-01 00:00:00"
+INGEST_SHIFT = 22
+
+
+def ingest_time(request_id: str) -> Column:
+    """When a request was logged, from its id."""
+    return F.timestamp_add("MILLISECOND", F.shiftright(request_id, INGEST_SHIFT), F.lit(INGEST_EPOCH).cast("timestamp_ntz"))

@@ -3,10 +3,12 @@ versions were silently replaced."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 META = ["version_id", "written_at", "size", "content_type", "etag"]
+CURRENT_OBJECTS = ("key string, version_id string, written_at timestamp_ntz, size bigint, content_type string, "
+                   "etag string, content binary, versions bigint")
 CURRENT_COLUMNS = ["key", "version_id", "written_at", "size", "content_type", "etag", "content", "versions"]
 
 
@@ -29,6 +31,13 @@ def latest_objects(versions: DataFrame) -> DataFrame:
     return cur.join(content, "version_id", "left").select(*CURRENT_COLUMNS)
 
 
+def object_part() -> Column:
+    """Objects lie by the day in their submission's id, so new uploads touch few
+    parts; other keys are spread over sixteen."""
+    day = F.regexp_extract("key", r"^submissions/(\d{4}-\d{2}-\d{2})-", 1)
+    return F.when(day != "", day).otherwise(F.concat(F.lit("other-"), F.pmod(F.xxhash64("key"), F.lit(16)).cast("string")))
+
+
 def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert a batch of new versions into a current-object table by key: a
     key's row changes only when an incoming version is later; version counts

@@ -10,6 +10,7 @@ from formsift.operators import downloads as ops
 from formsift.operators import objects as objs
 from formsift.session import output_dir, write_table
 from formsift.sources import read, read_distinct
+from formsift.sources.upserts import current_rows, merge_batches
 
 
 def resolved(spark: SparkSession, tables: str, settings: Settings = ARCHIVE) -> DataFrame:
@@ -29,13 +30,14 @@ def download_intake(spark: SparkSession, tables: str, out: str | None = None,
     return write_table(resolved(spark, tables, settings).select(*ops.OUTCOME_COLUMNS), f"{path}/outcomes")
 
 
-def latest_objects(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Upsert the whole export into an (initially empty) current-object table
-    and return the table."""
-    path = output_dir(spark, "latest_objects", out)
-    versions = read(spark, tables, "object_versions")
-    empty = objs.latest_objects(versions.limit(0))
-    return write_table(objs.merge_current(empty, versions), f"{path}/current_objects")
+def latest_objects(spark: SparkSession, tables: str, out: str | None = None, batch: str = "export") -> DataFrame:
+    """Merge an export of object versions into the current-object table and return
+    the table. ``out`` may hold one already; ``batch`` names the export, and one that
+    has been merged before changes nothing."""
+    table = f"{output_dir(spark, 'latest_objects', out)}/current_objects"
+    merge_batches(spark, table, [(batch, read(spark, tables, "object_versions"))], objs.object_part(), objs.CURRENT_OBJECTS,
+                  objs.merge_current)
+    return current_rows(spark, table, objs.CURRENT_OBJECTS)
 
 
 def overwritten_objects(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Incremental jobs: outcomes settled by late replies, and the roster built
-day by day. Each batch writes a new version of its table; the result is the
-last version."""
+"""Incremental jobs: outcomes settled by late replies, and the roster built day by
+day. Every day is a named batch, so a job that is run again on the same folder
+merges only what is new."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,27 +13,34 @@ from formsift.operators import merges as ops
 from formsift.plans import signup, submission
 from formsift.session import output_dir, write_table
 from formsift.sources import read
+from formsift.sources.upserts import current_rows, merge_batches
 
 
-def _days(df: DataFrame, col: str) -> list:
+def _days(df: DataFrame, col: str) -> list[dt.date]:
     """Calendar days present in ``col``: one small row per day."""
     return [r[0] for r in df.select(F.to_date(col).alias("d")).distinct().orderBy("d").collect()]
 
 
+def _on(df: DataFrame, col: str, day: dt.date) -> DataFrame:
+    """Rows of one day, by a range that Parquet files can be skipped with."""
+    start = dt.datetime.combine(day, dt.time())
+    return df.filter((F.col(col) >= F.lit(start).cast("timestamp_ntz"))
+                     & (F.col(col) < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")))
+
+
 def outcome_merge(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Start from outcomes computed with no replies (forwarded rows pending),
     then merge each day's provider replies in order."""
-    path = output_dir(spark, "outcome_merge", out)
+    table = f"{output_dir(spark, 'outcome_merge', out)}/outcomes"
     replies = read(spark, tables, "provider_replies")
     none = replies.limit(0)
     s = signup.settled_signups(spark, tables, replies=none).withColumn("endpoint", F.lit("signup"))
     m = submission.settled(spark, tables, replies=none).withColumn("endpoint", F.lit("submit"))
-    cur = write_table(s.select(*ops.OUTCOME_COLUMNS).unionByName(m.select(*ops.OUTCOME_COLUMNS)),
-                      f"{path}/outcomes/v0000")
-    for i, day in enumerate(_days(replies, "replied_at"), start=1):
-        batch = replies.filter(F.to_date("replied_at") == F.lit(day))
-        cur = write_table(ops.merge_replies(cur, batch), f"{path}/outcomes/v{i:04d}")
-    return cur.select("request_id", "endpoint", "reason", "status")
+    first = s.select(*ops.OUTCOME_COLUMNS).unionByName(m.select(*ops.OUTCOME_COLUMNS))
+    merge_batches(spark, table, [("requests", first)], ops.outcome_part(), ops.OUTCOMES, lambda _, rows: rows)
+    daily = ((f"replies-{day}", _on(replies, "replied_at", day)) for day in _days(replies, "replied_at"))
+    merge_batches(spark, table, daily, ops.outcome_part(), ops.OUTCOMES, ops.merge_replies)
+    return current_rows(spark, table, ops.OUTCOMES).select("request_id", "endpoint", "reason", "status")
 
 
 def roster_merge(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -42,13 +51,9 @@ def roster_merge(spark: SparkSession, tables: str, out: str | None = None) -> Da
     ready = write_table(ready, f"{path}/ready")
     clicks = read(spark, tables, "confirmations")
     days = sorted(set(_days(ready, "received_at")) | set(_days(clicks, "confirmed_at")))
-    roster = spark.createDataFrame([], "email string, first_request_id bigint, first_seen timestamp_ntz, "
-                                       "requests bigint")
-    for i, day in enumerate(days, start=1):
-        state = ops.merge_roster(roster, ready.filter(F.to_date("received_at") == F.lit(day)))
-        seen = clicks.filter(F.to_date("confirmed_at") <= F.lit(day))
-        roster = write_table(ops.roster_from_state(state, seen), f"{path}/roster/v{i:04d}")
-    return roster.select("email", "first_request_id", "first_seen", "repeats", "state")
+    daily = ((str(day), ops.roster_changes(_on(ready, "received_at", day), _on(clicks, "confirmed_at", day))) for day in days)
+    merge_batches(spark, f"{path}/roster", daily, ops.roster_part(), ops.ROSTER_STATE, ops.merge_roster)
+    return ops.roster_of(current_rows(spark, f"{path}/roster", ops.ROSTER_STATE))
 
 
 # Reference SQL (DuckDB, tables as views): the merged tables end equal to the
