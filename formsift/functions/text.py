@@ -111,6 +111,26 @@ def query_param(url, name: str) -> Column:
     return F.coalesce(url_component_decode(value), F.lit(""))
 
 
+def url_origin(url) -> Column:
+    """Origin of an absolute http or https address as a browser computes it: scheme
+    and host in lower case, the port unless it is the scheme's own. Null for anything
+    else. Non-ASCII hosts take their xn-- form by the older IDNA rules, under which
+    the German sharp s is written ss."""
+    u = F.regexp_replace(F.regexp_replace(_c(url), r"\A[\x00-\x20]+|[\x00-\x20]+\z", ""), r"[\t\n\r]", "")
+    address = r"(?is)\A(https?):[/\\]*([^/\\?#]*)"
+    scheme = F.lower(F.regexp_extract(u, address, 1))
+    place = F.regexp_replace(F.regexp_extract(u, address, 2), r"(?s)\A.*@", "")
+    parts = r"(?s)\A(\[[0-9A-Fa-f:.]+\]|[^:\[\]]+)(?::([0-9]*))?\z"
+    host = F.try_url_decode(F.replace(F.regexp_extract(place, parts, 1), F.lit("+"), F.lit("%2B")))
+    host = F.lower(F.when(F.rlike(host, F.lit(r"\A[\x00-\x7F]*\z")), host)
+                   .otherwise(F.try_reflect(F.lit("java.net.IDN"), F.lit("toASCII"), host)))
+    port = F.regexp_extract(place, parts, 2)
+    number = F.when(port != "", port).otherwise(F.when(scheme == "https", F.lit("443")).otherwise(F.lit("80"))).try_cast("int")
+    own = number == F.when(scheme == "https", F.lit(443)).otherwise(F.lit(80))
+    sound = (scheme != "") & F.rlike(host, F.lit(r"\A[^\x00-\x20#%/:<>?@\\^|\x7F]+\z|\A\[.*\]\z")) & (number <= 65535)
+    return F.when(sound, F.concat(scheme, F.lit("://"), host, F.when(own, F.lit("")).otherwise(F.concat(F.lit(":"), number.cast("string")))))
+
+
 def html_escape(c) -> Column:
     """Escape the five HTML-special characters, ampersand first."""
     s = _c(c)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsift.config import STORAGE_PREFIX, TYPES_WITH_FILES, Settings
-from formsift.functions import kilobytes, safe_name, uri_encode
+from formsift.functions import kilobytes, safe_name, uri_encode, url_origin
 from formsift.functions.text import content_type
 
 # Reasons whose requests wrote files: ready ones, and those rejected midway
@@ -52,7 +52,7 @@ def link_origin(settings: Settings, url: Column) -> Column:
     if settings.site_origin:
         origin = F.lit(settings.site_origin)
     else:
-        origin = F.regexp_extract(url, r"\A([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1)
+        origin = url_origin(url)
     return F.regexp_replace(origin, r"/\z", "")
 
 

@@ -98,13 +98,18 @@ def provider_replies_for(replies: DataFrame, provider: str) -> DataFrame:
             .dropDuplicates(["request_id"]))
 
 
-def reply_code(body) -> Column:
-    """The string member ``code`` of a body that is exactly one JSON object."""
+def reply_member(body, name: str) -> Column:
+    """The string member ``name`` of a body that is exactly one JSON object."""
     doc, ok = parse_json_strict(body)
-    code = F.try_variant_get(doc, "$.code", "variant")
+    value = F.try_variant_get(doc, f"$.{name}", "variant")
     is_obj = F.schema_of_variant(doc).startswith("OBJECT")
-    return F.when(ok & is_obj & (F.schema_of_variant(code) == "STRING"),
-                  F.try_variant_get(code, "$", "string"))
+    return F.when(ok & is_obj & (F.schema_of_variant(value) == "STRING"),
+                  F.try_variant_get(value, "$", "string"))
+
+
+def reply_code(body) -> Column:
+    """The provider's error code in a reply."""
+    return reply_member(body, "code")
 
 
 def classify_list_reply() -> tuple[Column, Column]:

@@ -28,6 +28,11 @@ SCHEMAS: dict[str, str] = {
     "confirmations": "email string, confirmed_at timestamp_ntz",
     "object_versions": ("key string, version_id string, written_at timestamp_ntz, size bigint, "
                         "content_type string, etag string, content binary"),
+    "issued_ids": "request_id bigint, submission_id string",
+    "editor_downloads": f"{_ENV}, url string",
+    "retry_replies": ("request_id bigint, provider string, attempt int, status int, body string, "
+                      "replied_at timestamp_ntz"),
+    "confirmation_clicks": "click_id bigint, subscriber_id string, clicked_at timestamp_ntz",
     "editors": (f"pos int, name string, role string, affil string, bio string, photo string, "
                 f"position string, site string, links {LINKS}"),
     "contributors": "pos int, name string, photo string, method string, href string",
@@ -45,6 +50,10 @@ DELIVERY_KEYS: dict[str, list[str]] = {
     "challenge_verdicts": ["request_id"],
     "provider_replies": ["request_id"],
     "object_versions": ["version_id"],
+    "issued_ids": ["request_id"],
+    "editor_downloads": ["request_id"],
+    "retry_replies": ["request_id", "attempt"],
+    "confirmation_clicks": ["click_id"],
 }
 
 
