@@ -240,6 +240,55 @@ def test_names_do_not_drop_the_article(page):
     assert pages.article_text(pages.page_tree(page), None) == "Head\n\nSome long text"
 
 
+def test_deep_pages_keep_their_text():
+    deep = "<div>" * 5000 + "inner" + "</div>" * 5000
+    tree = pages.page_tree(f"<p>before</p>{deep}<p>after")
+    assert pages.article_text(tree, None) == "before\n\ninner\n\nafter"
+    other = pages.page_tree(f"<p>before</p>{deep.replace('inner', 'other')}<p>after")
+    assert pages.article_text(tree, pages.common_tree(tree, other)) == "inner"
+
+
+def test_forms_and_teasers_do_not_hide_the_article():
+    text = "A long text that goes on and on"
+    search = "<form><p>Find</p><input></form>"
+    for page in (f"<form id=aspnetForm>{text}</form>", f"<main><form>{text}</form></main>", f"{search}<div>{text}</div>{search}",
+                 f"<div>{text}</div><div class=promo><article>Teaser</article></div>", f"<form>{text}</form>{search}"):
+        assert pages.article_text(pages.page_tree(page), None) == text
+    assert pages.article_text(pages.page_tree(f"<div>{text}</div><article>Teaser</article>"), None) == f"{text}\n\nTeaser"
+
+
+def test_two_pages_make_a_template(spark):
+    page = "<p>About this site and more</p><p>{0} has quite a long text of its own {0}</p><p>Copyright</p>"
+    same = "<p>{0}</p><p>An article that both pages copy in full, word for word</p>"
+    rows = [(i, f"http://{'ab'[i // 2]}.example/", (page, same)[i // 2].format(i)) for i in range(4)]
+    got = {r["page_id"]: r["text"] for r in pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[1] == "1 has quite a long text of its own 1" and got[3] == "3\n\nAn article that both pages copy in full, word for word"
+
+
+def test_long_tables_align_fast():
+    import time
+    one, two = ("<p>Menu</p><table>" + "".join(f"<tr>{''.join(f'<td>{k}-{i}-{j}' for j in range(8))}" for i in range(1000)) + "</table><p>End" for k in "ab")
+    one, two, start = pages.page_tree(one), pages.page_tree(two), time.process_time()
+    shared = pages.common_tree(one, two)
+    assert time.process_time() - start < 3
+    assert pages.article_text(one, shared).split("\n\n") == [f"a-{i}-{j}" for i in range(1000) for j in range(8)]
+
+
+def test_constant_lines_are_found_in_long_lists():
+    rnd = random.Random(8)
+    constant = [f"Always {i}" for i in range(5)]
+
+    def page(k):
+        lines = [f"{k} text {i}" for i in range(rnd.randint(600, 700))]
+        for i, line in enumerate(constant):
+            lines.insert(100 * (i + 1) + rnd.randint(0, 50), line)
+        return pages.page_tree("".join(f"<p>{x}</p>" for x in lines))
+
+    one, two = page("a"), page("b")
+    left = pages.article_text(one, pages.common_tree(one, two))
+    assert "Always" not in left and left.count("a text") == len(one[1]) - 5
+
+
 def test_empty_tables(docs):
     none = docs.filter("false")
     for run in (quality.keep_good_documents, lines.drop_repeated_lines, simhash.drop_near_duplicates, mixing.mix_documents,
