@@ -58,15 +58,14 @@ def _bits(key: Column, level: int, size: Column) -> list[Column]:
 class Cascade:
     """Exact membership in a key list, for keys of a known universe.
 
-    Each level is an array of 64-bit words in the query's expressions. They pass
-    through the driver, at 12 bits a key: the first holds the listed keys, the
-    second under a hundredth of the universe's others. That suits lists up to
-    about a million keys.
+    Each level is one literal, an array of 64-bit words. They pass through the
+    driver, at 12 bits a key: the first holds the listed keys, the second under a
+    hundredth of the universe's others. A million keys take 1.5 MB.
     """
 
     def __init__(self, listed: DataFrame, universe: DataFrame, work: str):
         """``listed`` and ``universe`` have one string column, key."""
-        self.levels: list[Column] = []
+        self.levels: list[tuple[Column, int]] = []  # words and number of bits
         inside = write_table(listed.select("key").distinct(), f"{work}/level-0")
         outside = universe.select("key")
         holds = inside
@@ -84,21 +83,23 @@ class Cascade:
             holds = passing
 
     @staticmethod
-    def _filter(keys: DataFrame, level: int) -> Column:
+    def _filter(keys: DataFrame, level: int) -> tuple[Column, int]:
         size = 64 * (keys.count() * BITS_PER_KEY // 64 + 1)
         bit = keys.select(F.explode(F.array(*_bits(F.col("key"), level, F.lit(size)))).alias("bit"))
         mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("bit", F.lit(64)).cast("int"))
         words = {r["at"]: r["word"] for r in bit.groupBy(F.floor(F.col("bit") / 64).alias("at"))
                  .agg(F.bit_or(mask).alias("word")).collect()}
-        return F.lit([words.get(i, 0) for i in range(size // 64)]).cast("array<long>")
+        text = ",".join(str(words.get(i, 0)) for i in range(size // 64))
+        return F.split(F.lit(text), ",").cast("array<long>"), size  # Spark folds this into one value
 
     def _test(self, key: Column, level: int) -> Column:
-        words = self.levels[level]
-        found = F.lit(True)
-        for bit in _bits(key, level, 64 * F.size(words).cast("long")):
+        words, size = self.levels[level]
+
+        def is_set(bit: Column) -> Column:
             word = F.get(words, F.floor(bit / 64).cast("int"))
-            found = found & (F.call_function("getbit", word, F.pmod(bit, F.lit(64)).cast("int")) == 1)
-        return found
+            return F.call_function("getbit", word, F.pmod(bit, F.lit(64)).cast("int")) == 1
+
+        return F.forall(F.array(*_bits(key, level, F.lit(size).cast("long"))), is_set)
 
     def contains(self, key: Column) -> Column:
         """True for listed keys. A key held by all levels up to an odd one, but
