@@ -2,9 +2,9 @@
 
 Only documents longer than a sequence are cut. Each task packs its own pieces:
 every piece, longest first, goes where it leaves the least room, and a local
-search then works on the sequences that aren't full. It exchanges one piece for
-one, two for one, or moves one, whenever that raises the sum of squared fills,
-which drains the emptier sequence of the two until it is gone. The emptiest are
+search then works on the sequences that aren't full. Any two of them exchange one
+piece for one, two for one, or move one or two, whenever that raises the sum of
+squared fills, which drains the emptier of the two until it is gone. The emptiest are
 pooled over the tasks and packed once more. Where a search leaves a sequence's
 worth of room or more, its pieces don't suit each other, as when documents come
 sorted by length; then all that is underfull goes to the pool.
@@ -12,7 +12,9 @@ sorted by length; then all that is underfull goes to the pool.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from itertools import combinations
 
 import numpy as np
@@ -28,7 +30,6 @@ from formsift.session import output_dir
 SEQUENCE = 1024
 WINDOW = 16384  # pieces packed together; their ids take at most 64 MB
 OPEN = 64  # underfull sequences that a well-filled window hands on
-PARTNERS = 128  # fuller bins that a bin tries to move its pieces to
 
 Bin = list[int]
 
@@ -56,45 +57,90 @@ def best_fit(lengths: list[int], size: int) -> list[Bin]:
     return bins
 
 
-def _best_exchange(low: Bin, high: Bin, lengths: list[int], room: int) -> tuple[int, Bin, Bin]:
-    """The pieces to trade so that ``high`` gains most within its room: one or
-    two from ``low`` for one or none."""
-    best: tuple[int, Bin, Bin] = (0, [], [])
-    back = [(0, [])] + [(lengths[j], [j]) for j in high]
-    for give in [[i] for i in low] + [list(p) for p in combinations(low, 2)]:
-        total = sum(lengths[i] for i in give)
-        for n, taken in back:
-            if best[0] < total - n <= room and (taken or len(give) == 1):
-                best = (total - n, give, taken)
-    return best
+class _Offers:
+    """What the underfull bins could give away, by total length: one piece, or two.
+
+    The emptiest bin with an offer of some length comes first. Offers of a bin that
+    has changed since are skipped when they come up.
+    """
+
+    def __init__(self, size: int):
+        self.by_length: dict[int, list[tuple[int, int, int, Bin]]] = {}
+        self.some = 0  # bit n is set if there may be an offer of length n
+        self.size = size
+        self.version: dict[int, int] = {}
+
+    def replace(self, b: int, items: Bin, fill: int, lengths: list[int]) -> None:
+        """Make the offers of bin ``b`` those of its present pieces; none once it is full."""
+        self.version[b] = version = self.version.get(b, 0) + 1
+        if fill == self.size:
+            return
+        one = {lengths[i]: [i] for i in items}
+        two = {lengths[i] + lengths[j]: [i, j] for i, j in combinations(_few_of_each(items, lengths), 2)}
+        for n, given in [*one.items(), *two.items()]:
+            heappush(self.by_length.setdefault(n, []), (fill, b, version, given))
+            self.some |= 1 << n
+
+    def longest(self, least: int, most: int, asking: int, below: int, pieces: int) -> tuple[int, int, Bin] | None:
+        """The longest offer from ``least`` to ``most`` of at most so many pieces, from
+        another bin whose fill is below the offer's length plus ``below``."""
+        fits = self.some & ((1 << (most + 1)) - 1)
+        while (n := fits.bit_length() - 1) >= least:
+            fits ^= 1 << n
+            offers = self.by_length[n]
+            while offers and self.version[offers[0][1]] != offers[0][2]:
+                heappop(offers)
+            if not offers:
+                self.some &= ~(1 << n)
+            for fill, b, version, given in offers[:3]:  # the emptiest may be the one that asks
+                if self.version[b] == version and b != asking and len(given) <= pieces and fill < below + n:
+                    return n, b, given
+        return None
+
+
+def _few_of_each(items: Bin, lengths: list[int]) -> Bin:
+    """Two pieces of each length at most: more make no other sums of two."""
+    seen: Counter[int] = Counter()
+    return [i for i in items if (seen.update([lengths[i]]) or seen[lengths[i]]) <= 2]
 
 
 def local_search(bins: list[Bin], lengths: list[int], size: int) -> list[Bin]:
-    """Drain the emptiest bins into the fuller ones.
+    """Exchange pieces between underfull bins until bins are empty.
 
-    Stops when the room left everywhere is less than a bin, as no bin can go
-    then, or when no exchange raises the sum of squares any more.
+    A bin takes one piece or two from an emptier one and gives one back or none, so
+    that it gets as full as it can. Each exchange raises the sum of squared fills.
+    Stops when the room left everywhere is less than a bin, as no bin can go then,
+    or when there is no such exchange.
     """
     fill = [sum(lengths[i] for i in b) for b in bins]
-    short = sorted((b for b in range(len(bins)) if fill[b] < size), key=lambda b: (fill[b], b))
+    short = [b for b in range(len(bins)) if fill[b] < size]
     room = sum(size - fill[b] for b in short)
-    while short and room >= size:
-        low = short.pop(0)
-        for high in short[:-PARTNERS - 1:-1]:
-            while bins[low] and fill[high] < size:
-                gain, give, taken = _best_exchange(bins[low], bins[high], lengths, size - fill[high])
-                if fill[high] + gain <= fill[low]:
-                    gain = 0
-                if not gain:
+    if room < size:
+        return bins
+    offers = _Offers(size)
+    for b in short:
+        offers.replace(b, bins[b], fill[b], lengths)
+    changed = True
+    while changed and room >= size:
+        changed = False
+        for high in sorted((b for b in short if 0 < fill[b] < size), key=lambda b: (-fill[b], b)):
+            while 0 < fill[high] < size and room >= size:
+                best: tuple[int, int, Bin, Bin] | None = None
+                for n, back in {0: [], **{lengths[i]: [i] for i in bins[high]}}.items():
+                    least = n + (best[0] if best else 0) + 1
+                    found = offers.longest(least, n + size - fill[high], high, fill[high] - n, 2 if back else 1)
+                    if found:
+                        best = found[0] - n, found[1], found[2], back
+                if best is None:
                     break
-                bins[low] = [i for i in bins[low] if i not in give] + taken
-                bins[high] = [i for i in bins[high] if i not in taken] + give
-                fill[low] -= gain
-                fill[high] += gain
-            if not bins[low]:
-                break
-        room -= size if not bins[low] else size - fill[low]
-        short = [b for b in short if fill[b] < size]
+                gain, low, given, back = best
+                bins[high] = [i for i in bins[high] if i not in back] + given
+                bins[low] = [i for i in bins[low] if i not in given] + back
+                for b, change in ((high, gain), (low, -gain)):
+                    fill[b] += change
+                    offers.replace(b, bins[b], fill[b], lengths)
+                room -= 0 if bins[low] else size
+                changed = True
     return [b for b in bins if b]
 
 

@@ -171,6 +171,33 @@ def test_packing_mixes_documents_sorted_by_length(spark, monkeypatch):
     assert packed.count() == 2000 and packed.select("sequence_id").distinct().count() < 1100
 
 
+def test_exchanges_empty_sequences():
+    """Triplets that would fill 400 sequences exactly, where best fit alone needs 450."""
+    rnd, lengths = random.Random(3), []
+    while len(lengths) < 1200:
+        a, b = rnd.randint(257, 511), rnd.randint(257, 511)
+        if 256 < 1024 - a - b < 512:
+            lengths += [a, b, 1024 - a - b]
+    rnd.shuffle(lengths)
+    bins = packing.pack(lengths)
+    assert sorted(i for b in bins for i in b) == list(range(1200)) and max(sum(lengths[i] for i in b) for b in bins) <= 1024
+    assert len(packing.best_fit(lengths, 1024)) >= 445 and len(bins) <= 412
+    assert len(packing.pack([400] * 5000)) == 2500
+
+
+def test_small_packings_are_near_the_best():
+    """Against every way to pack seven pieces."""
+    def best(left, bins):
+        if not left:
+            return len(bins)
+        n, rest = left[0], left[1:]
+        return min(best(rest, bins[:k] + [b + n] + bins[k + 1:]) for k, b in enumerate([*bins, 0]) if b + n <= 10)
+
+    rnd = random.Random(4)
+    extra = [len(packing.pack(x, 10)) - best(x, []) for x in ([rnd.randint(1, 8) for _ in range(7)] for _ in range(200))]
+    assert min(extra) == 0 and max(extra) <= 1 and sum(extra) <= 2
+
+
 def test_tokens_equal_the_tokenizers_library():
     import os
 
