@@ -171,6 +171,30 @@ def test_packing_mixes_documents_sorted_by_length(spark, monkeypatch):
     assert packed.count() == 2000 and packed.select("sequence_id").distinct().count() < 1100
 
 
+def test_edited_lines_are_found(spark):
+    """Lines with up to a fifth of their words changed, dropped or added."""
+    rnd = random.Random(9)
+    vocabulary = ["".join(rnd.choices("abcdefghij", k=rnd.randint(2, 7))) for _ in range(300)]
+    rows = []
+    for i in range(0, 800, 2):
+        line = rnd.choices(vocabulary, k=rnd.randint(10, 40))
+        copy = list(line)
+        for _ in range(rnd.randint(1, max(1, len(line) // 8))):
+            at = rnd.randrange(len(copy))
+            copy[at:at + rnd.choice([0, 1, 1])] = rnd.choices(vocabulary, k=rnd.choice([0, 1, 1]))
+        rows += [(i, " ".join(line)), (i + 1, "kept\n" + " ".join(copy).upper() + "!")]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i] == t for i, t in rows if i % 2 == 0)
+    assert sum(got[i] == "kept" for i, _ in rows if i % 2) >= 0.9 * len(rows) / 2
+
+
+def test_lines_without_spaces_are_compared_by_characters(spark):
+    line = "\u4eca\u65e5\u306f\u3068\u3066\u3082\u826f\u3044\u5929\u6c17\u306a\u306e\u3067\u516c\u5712\u3092\u6563\u6b69\u3057\u307e\u3057\u305f"
+    rows = [(1, line), (2, line), (3, line[:5] + "\u5c11" + line[6:]), (4, line[::-1]), (5, line[:8]), (6, line[:8])]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i, t in rows if got[i] != t] == [2, 3]
+
+
 def test_exchanges_empty_sequences():
     """Triplets that would fill 400 sequences exactly, where best fit alone needs 450."""
     rnd, lengths = random.Random(3), []
