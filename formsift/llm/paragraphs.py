@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsift.llm.candidates import similar_groups
+from formsift.llm.candidates import similar_sets
 from formsift.llm.passages import repeated_word_runs
 from formsift.llm.text import words
 from formsift.session import output_dir, write_table
@@ -100,10 +100,8 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 40, shingle: int = 5,
                              lambda i: F.xxhash64(F.slice("w", i, shingle)))
         return lines.groupBy("id").agg(F.min(F.array_distinct(window)).alias("content"))
 
-    shared = F.size(F.array_intersect(F.col("a_content"), F.col("b_content")))
-    alike = shared >= similarity * (F.size(F.col("a_content")) + F.size(F.col("b_content")) - shared) - 1e-9
-    keyed = firsts.select(F.col("same").alias("id"), F.explode("bands").alias("key"), F.lit(0).alias("sketch"))
-    groups = similar_groups(keyed, lambda a, b: F.lit(True), shingles, alike, work)
+    keyed = firsts.select(F.col("same").alias("id"), F.explode("bands").alias("key"))
+    groups = similar_sets(keyed, shingles, similarity, work)
     joined = write_table(firsts.join(groups, firsts["same"] == groups["node"], "left").filter("n > 1 or component is not null")
                          .select("same", "place", F.coalesce("component", "same").alias("group")), f"{work}/joined")
     named = joined.join(joined.groupBy("group").agg(F.min("place").alias("first")), "group").select("same", "first")
