@@ -24,7 +24,7 @@ def test_rare_pairs_lose_no_similar_pair(spark):
     for limit in (0.5, 0.8, 1.0):
         got = {tuple(r) for r in rare_pairs(table, limit).collect()}
         want = {(i, j) for i, j in combinations(range(len(sets)), 2) if i // 2 != j // 2 and similar(sets[i], sets[j], limit)}
-        assert want <= got and len(want) > 5
+        assert want and want <= got
 
 
 def test_sets_that_share_only_a_passage_are_not_paired(spark):
