@@ -2,8 +2,9 @@
 
 A paragraph is a line of text. Its MinHash signature is cut into bands, and
 paragraphs that agree on a whole band are compared by the exact Jaccard similarity
-of their word shingles. The removals are clustered: of each connected group of
-similar paragraphs the first occurrence may stay, and all others can go.
+of their word shingles: each with one of its band, and where these differ, with those
+that share its rarest shingles. The removals are clustered: of each connected group
+of similar paragraphs the first occurrence may stay, and all others can go.
 
 Passages inside longer lines or over several short ones are no paragraphs. They
 are found word for word, wherever they start.
