@@ -89,3 +89,31 @@ def test_latest_objects_match_brute_force(spark, data_root, which):
                       r["versions"])
            for r in download.latest_objects(spark, tables).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_download_reports_match_brute_force(spark, data_root, which):
+    tables = f"{data_root}/{which}"
+    reqs = {}
+    for r in pq.read_table(f"{tables}/download_requests.parquet").to_pylist():
+        reqs.setdefault(r["request_id"], r)
+    groups = {"served": {}, "not_found": {}, "forbidden": {}}
+    for rid, (key, reason, *_) in brute_force(tables).items():
+        if reason in groups:
+            r = reqs[rid]
+            row = (r["ip"], key, r["received_at"], param(r["url"], "token"))
+            groups[reason].setdefault(r["ip"] if reason == "forbidden" else key, []).append(row)
+
+    def clients(rows):
+        return len({ip for ip, *_ in rows if ip})
+
+    def report(job):
+        return {r[0]: tuple(r)[1:] for r in job(spark, tables).collect()}
+
+    assert report(download.download_popularity) == {
+        k: (len(x), clients(x), min(r[2] for r in x), max(r[2] for r in x)) for k, x in groups["served"].items()}
+    assert report(download.broken_download_keys) == {
+        k: (len(x), clients(x), max(r[2] for r in x)) for k, x in groups["not_found"].items()}
+    assert report(download.token_abuse_report) == {
+        ip: (len(x), len({r[1] for r in x}), sum(r[3] == "" for r in x), min(r[2] for r in x), max(r[2] for r in x))
+        for ip, x in groups["forbidden"].items()}
