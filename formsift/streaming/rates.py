@@ -8,6 +8,7 @@ saw, and a reader adds them up.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,8 @@ def hourly_rates_stream(spark: SparkSession, sources: dict[str, str], out: str,
             .select(F.lit(endpoint).alias("endpoint"), "ip", F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour"))
             for endpoint, name in LOGS]
 
-    def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        return {"counts": batch.groupBy("endpoint", "hour", "ip").agg(F.count(F.lit(1)).alias("requests"))}
+    def build(batch: DataFrame, batch_id: int) -> Iterator[tuple[str, DataFrame]]:
+        yield "counts", batch.groupBy("endpoint", "hour", "ip").agg(F.count(F.lit(1)).alias("requests"))
     return start(reduce(DataFrame.unionByName, logs), checkpoint, out, build, available_now)
 
 
@@ -42,10 +43,10 @@ def bot_burst_stream(spark: SparkSession, source: str, out: str, checkpoint: str
     """Per client address, 10-minute window and e-mail address: requests and decoy hits."""
     log = distinct_requests(read_log_stream(spark, source, "signup_requests")).filter("ip != ''")
 
-    def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    def build(batch: DataFrame, batch_id: int) -> Iterator[tuple[str, DataFrame]]:
         window = F.window("received_at", "10 minutes")["start"].cast("timestamp_ntz")
-        return {"counts": parse_signups(batch).groupBy("ip", window.alias("window_start"), F.nullif("email", F.lit("")).alias("email"))
-                .agg(F.count(F.lit(1)).alias("requests"), F.count_if("company_truthy").alias("honeypots"))}
+        yield "counts", (parse_signups(batch).groupBy("ip", window.alias("window_start"), F.nullif("email", F.lit("")).alias("email"))
+                         .agg(F.count(F.lit(1)).alias("requests"), F.count_if("company_truthy").alias("honeypots")))
     return start(log, checkpoint, out, build, available_now)
 
 
