@@ -16,21 +16,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formsift.operators.signups import parse_signups
-from formsift.streaming.common import distinct_requests, read_log_stream, start
+from formsift.streaming.common import distinct_requests, read_log_stream, start, with_arrival
 
 LOGS = (("signup", "signup_requests"), ("submit", "submit_requests"), ("download", "download_requests"))
 
 
 def hourly_rates_stream(spark: SparkSession, sources: dict[str, str], out: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """``sources`` maps endpoint ('signup', 'submit', 'download') to a log folder."""
-    logs = [distinct_requests(read_log_stream(spark, sources[endpoint], name))
-            .select(F.lit(endpoint).alias("endpoint"), "ip", F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour"))
+    """``sources`` maps endpoint ('signup', 'submit', 'download') to a log folder.
+
+    Repeats are dropped from all logs together, so there is one state to open and save
+    a micro-batch. The watermark is that of the log that is furthest behind."""
+    logs = [with_arrival(read_log_stream(spark, sources[endpoint], name))
+            .select(F.lit(endpoint).alias("endpoint"), "request_id", "ip", "arrived",
+                    F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour"))
             for endpoint, name in LOGS]
+    requests = reduce(DataFrame.unionByName, logs).dropDuplicatesWithinWatermark(["endpoint", "request_id"])
 
     def build(batch: DataFrame, batch_id: int) -> Iterator[tuple[str, DataFrame]]:
         yield "counts", batch.groupBy("endpoint", "hour", "ip").agg(F.count(F.lit(1)).alias("requests"))
-    return start(reduce(DataFrame.unionByName, logs), checkpoint, out, build, available_now)
+    return start(requests, checkpoint, out, build, available_now)
 
 
 def hourly_rates_result(spark: SparkSession, out: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import tempfile
 
 from formsift.sources.tables import SCHEMAS
-from formsift.streaming import intake
+from formsift.streaming import intake, rates
 
 
 def test_batches_take_several_files_and_open_little_state(spark):
@@ -25,3 +25,23 @@ def test_batches_take_several_files_and_open_little_state(spark):
     assert [b["numInputRows"] > 0 for b in batches] == [True, True]
     assert {s["numShufflePartitions"] for b in batches for s in b["stateOperators"]} == {12}
     assert spark.read.parquet(f"{folder}/out").count() == 70
+
+
+def test_hourly_rates_keep_one_state_for_all_logs(spark):
+    """Repeats are dropped within each log: the same id in two logs is two requests, also
+    when the repeat comes after a restart."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    logs = {endpoint: f"{folder}/{endpoint}" for endpoint, _ in rates.LOGS}
+
+    def run():
+        for endpoint, name in rates.LOGS:
+            rows = spark.sql("SELECT id % 5 AS request_id, timestamp_ntz'2025-01-06 10:20:00' AS received_at, 'POST' AS http_method, "
+                             "concat('192.0.2.', id % 2) AS ip FROM range(10)")
+            rows.write.mode("append").parquet(logs[endpoint])
+        query = rates.hourly_rates_stream(spark, logs, f"{folder}/out", f"{folder}/checkpoint")
+        query.awaitTermination()
+        return query.recentProgress
+
+    assert {len(batch["stateOperators"]) for batch in [*run(), *run()]} == {1}
+    got = rates.hourly_rates_result(spark, f"{folder}/out").collect()
+    assert sorted((r["endpoint"], r["requests"], r["clients"]) for r in got) == [("download", 5, 2), ("signup", 5, 2), ("submit", 5, 2)]
