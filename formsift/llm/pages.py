@@ -18,11 +18,13 @@ from __future__ import annotations
 import hashlib
 import html
 import json
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +61,6 @@ FORM = "form"  # some sites wrap the whole page in one
 
 PAGES = 8  # different pages that make a template certain
 DEPTH = 150  # elements nested deeper count as part of the one around them
-GAP = 1000  # pairs of children between equal ones that are compared in full
 PARTS = 512  # of a host that are aligned apart before they meet
 
 Tree = list  # [element name, children], or ["", text] for a block of text
@@ -210,40 +211,73 @@ def _anchors(x: list[str], y: list[str]) -> list[tuple[int, int]]:
     return found
 
 
+def _leaves(trees: list[Tree]) -> Iterator[str | None]:
+    for name, content in trees:
+        if name:
+            yield from _leaves(content)
+        else:
+            yield content
+
+
+def _kinds(trees: list[Tree], shared: set[str | None]) -> tuple[list[Tree], list[int]]:
+    """A tree of each kind, and the kind of every tree. Trees of a kind match any other
+    tree alike: they differ only in texts that are not ``shared``."""
+    def kind(tree: Tree) -> Tree:
+        if tree[0]:
+            return [tree[0], list(map(kind, tree[1]))]
+        return tree if tree[1] in shared else ["", 0]
+
+    number: dict[str, int] = {}
+    places = [number.setdefault(repr(kind(t)), len(number)) for t in trees]
+    first = dict(zip(reversed(places), reversed(trees)))
+    return [first[k] for k in range(len(number))], places
+
+
+def _best_pairs(value: Callable[[int], np.ndarray], n: int, m: int) -> tuple[int, list[tuple[int, int]]]:
+    """The pairs of places in two lists, rising in both, with the highest sum of values.
+
+    ``value`` gives a place's values with all of the other list. Only some rows of sums
+    are kept, and those between are computed again, so memory stays small."""
+    def before(i: int, sums: np.ndarray) -> np.ndarray:
+        best = sums.copy()
+        np.maximum(best[:-1], sums[1:] + value(i), out=best[:-1])
+        return np.maximum.accumulate(best[::-1])[::-1]
+
+    step = math.isqrt(n) + 1
+    sums = np.zeros(m + 1, dtype=np.int64)
+    kept = {n: sums}
+    for i in range(n - 1, -1, -1):
+        sums = before(i, sums)
+        if i % step == 0:
+            kept[i] = sums
+    pairs, j = [], 0
+    for start in range(0, n, step):
+        end = min(start + step, n)
+        rows = {end: kept[end]}
+        for i in range(end - 1, start - 1, -1):
+            rows[i] = before(i, rows[i + 1])
+        i = start
+        while i < end and j < m:
+            gain = value(i)[j]
+            if gain and rows[i][j] == rows[i + 1][j + 1] + gain:
+                pairs.append((i, j))
+                i, j = i + 1, j + 1
+            elif rows[i][j] == rows[i + 1][j]:
+                i += 1
+            else:
+                j += 1
+    return int(kept[0][0]), pairs
+
+
 def _aligned(x: list[Tree], y: list[Tree], known: Known) -> tuple[int, list[tuple[int, int]]]:
     """Simple tree matching of two lists of unlike trees: the pairs in order with the
-    most matching nodes. Lists with the same names are paired one to one, other long
-    ones by name alone."""
+    most matching nodes. Lists with the same names are paired one to one."""
     if [t[0] for t in x] == [t[0] for t in y]:
         return sum(tree_match(s, t, known)[0] for s, t in zip(x, y)), [(i, i) for i in range(len(x))]
-    if len(x) * len(y) > GAP:
-        places: dict[str, list[int]] = {}
-        for j in range(len(y) - 1, -1, -1):
-            places.setdefault(y[j][0], []).append(j)
-        pairs, last = [], -1
-        for i, t in enumerate(x):
-            free = places.get(t[0], [])
-            while free and free[-1] <= last:
-                free.pop()
-            if free:
-                last = free.pop()
-                pairs.append((i, last))
-        return len(pairs), pairs
-    value = [[tree_match(s, t, known)[0] for t in y] for s in x]
-    score = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-    for i in range(len(x) - 1, -1, -1):
-        for j in range(len(y) - 1, -1, -1):
-            score[i][j] = max(score[i + 1][j], score[i][j + 1], score[i + 1][j + 1] + value[i][j])
-    pairs, i, j = [], 0, 0
-    while i < len(x) and j < len(y):
-        if value[i][j] and score[i][j] == score[i + 1][j + 1] + value[i][j]:
-            pairs.append((i, j))
-            i, j = i + 1, j + 1
-        elif score[i][j] == score[i + 1][j]:
-            i += 1
-        else:
-            j += 1
-    return score[0][0], pairs
+    shared = {None} | set(_leaves(x)) & set(_leaves(y))
+    (x_kinds, x_places), (y_kinds, y_places) = _kinds(x, shared), _kinds(y, shared)
+    matches = np.array([[tree_match(s, t, known)[0] for t in y_kinds] for s in x_kinds])[:, y_places]
+    return _best_pairs(lambda i: matches[x_places[i]], len(x), len(y))
 
 
 def tree_match(a: Tree, b: Tree, known: Known) -> tuple[int, list[tuple[int, int]]]:
