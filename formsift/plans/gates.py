@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsift.config import ARCHIVE
-from formsift.operators.screening import screen_requests as screen, submit_honeypot
+from formsift.operators.screening import screen_requests as screen, submit_honeypot, token_given
 from formsift.operators.screening import verify_challenges as verify_rows
+from formsift.operators.signups import parse_signups as parse_signup_rows
 from formsift.operators.signups import triage_signups as triage_signup_rows
+from formsift.operators.submissions import tokens_given
 from formsift.plans.signup import SIGNUP_SETTLED_SQL, parsed_signups
 from formsift.plans.submission import SUBMISSION_TRIAGED_SQL, assembled
 from formsift.session import output_dir, write_table
 from formsift.sources import read, read_distinct
+from formsift.sources.tables import distinct_deliveries
 from formsift.operators.screening import submit_contact
 from formsift.functions import email_ok
 
@@ -52,15 +55,20 @@ def validate_contacts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def verify_challenges(spark: SparkSession, tables: str, settings=ARCHIVE) -> DataFrame:
-    """Challenge verdict per signup and submission, with the token used."""
+    """Challenge verdict per signup and submission.
+
+    Repeats are dropped after a row is reduced to what the check needs. Without texts
+    Spark drops them by hash, so no task sorts whole requests in memory."""
     verdicts = read(spark, tables, "challenge_verdicts")
-    s = verify_rows(parsed_signups(spark, tables), verdicts, settings).select(
-        "request_id", F.lit("signup").alias("endpoint"), "challenge_ok")
-    a = assembled(spark, tables).withColumn(
-        "challenge_token", F.when(~F.col("malformed"), F.coalesce(F.col("challenge_token"), F.lit(""))))
-    m = verify_rows(a, verdicts, settings).select(
-        "request_id", F.lit("submit").alias("endpoint"), "challenge_ok")
-    return s.unionByName(m)
+    given = F.coalesce("token_given", F.lit(False))
+    signups = (parse_signup_rows(read(spark, tables, "signup_requests"))
+               .select("request_id", "malformed", token_given("challenge_token").alias("token_given")))
+    submits = read(spark, tables, "submit_requests").select("request_id", "malformed")
+    s = verify_rows(distinct_deliveries(signups, "signup_requests"), verdicts, settings, given)
+    m = verify_rows(distinct_deliveries(submits, "submit_requests").join(tokens_given(read(spark, tables, "form_parts")), "request_id", "left"),
+                    verdicts, settings, given)
+    return (s.select("request_id", F.lit("signup").alias("endpoint"), "challenge_ok")
+            .unionByName(m.select("request_id", F.lit("submit").alias("endpoint"), "challenge_ok")))
 
 
 def challenge_outbox_rows(spark: SparkSession, tables: str) -> DataFrame:

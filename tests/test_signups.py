@@ -2,9 +2,12 @@
 
 import datetime as dt
 import json
+import tempfile
 
 from formsift.config import ARCHIVE
 from formsift.operators import signups as ops
+from formsift.plans import gates
+from formsift.sources import SCHEMAS
 
 T0 = dt.datetime(2025, 1, 6, 12, 0, 0)
 LOG = "request_id bigint, received_at timestamp_ntz, http_method string, ip string, body string"
@@ -110,3 +113,23 @@ def test_browser_precheck(spark):
               body(email=" A@b.example ", turnstile=""), body(email=" A@b.example ", turnstile="t")]
     got = by_id(ops.browser_precheck(ops.parse_signup_bodies(log(spark, bodies))), "reason")
     assert [got[i] for i in range(5)] == ["honeypot", "email_required", "invalid_email", "challenge_missing", "sent"]
+
+
+def test_challenge_checks_never_sort_whole_requests(spark):
+    """Repeats of requests and tokens are dropped by hash. The tokens are made up for the test."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    made = {
+        "signup_requests": [(1, None, "POST", None, '{"turnstile": "made up"}'), (1, None, "POST", None, '{"turnstile": "made up"}'),
+                            (2, None, "POST", None, "{}"), (3, None, "POST", None, "no JSON")],
+        "submit_requests": [(i, None, "POST", None, "", None, i == 7) for i in (4, 5, 6, 7, 4)],
+        "form_parts": [(4, 2, "turnstile", "", None, None, None, None), (4, 1, "turnstile", "made up", None, None, None, None),
+                       (5, 1, "turnstile", "", None, None, None, None), (5, 2, "turnstile", "made up", None, None, None, None)],
+        "challenge_verdicts": [(i, True, None, None) for i in range(1, 8)],
+    }
+    for name, rows in made.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    checked = gates.verify_challenges(spark, folder)
+    assert "SortAggregate" not in checked._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, checked.collect())) == [
+        (1, "signup", True), (2, "signup", False), (3, "signup", None),
+        (4, "submit", True), (5, "submit", False), (6, "submit", False), (7, "submit", None)]
