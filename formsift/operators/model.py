@@ -22,34 +22,39 @@ FEATURES = ["ip_log_requests", "ip_log_burst", "ip_email_ratio", "net_log_reques
 
 
 def signup_features(parsed: DataFrame) -> DataFrame:
-    """``parsed``: signup rows with body members (``email_v``, ``turnstile_v``,
-    raw ``body``), ``email``, ``ip`` and ``received_at``."""
+    """``parsed``: signup rows with the body member ``email_v``, raw ``body``, ``email``,
+    ``challenge_token``, ``company_truthy``, ``ip`` and ``received_at``.
+
+    What a row says of itself is reduced to numbers first, so the joins with the traffic
+    of its address and network move no bodies."""
     ip = F.coalesce(F.col("ip"), F.lit(""))
-    df = parsed.withColumn("_ip", ip).withColumn("_bucket", F.date_trunc("minute", F.col("received_at")))
-    per_ip = df.groupBy("_ip").agg(F.count("*").alias("_ipn"), F.count_distinct("email").alias("_ipe"))
-    per_burst = df.groupBy("_ip", "_bucket").agg(F.count("*").alias("_burst"))
-    # Network of the address: first three IPv4 octets or first three IPv6 groups.
-    df = df.withColumn("_net", F.regexp_extract(F.col("_ip"), r"\A([^.:]*[.:][^.:]*[.:][^.:]*)", 1))
-    per_net = df.groupBy("_net").agg(F.count("*").alias("_netn"), F.count_distinct("_ip").alias("_neti"))
     raw_email = F.coalesce(F.try_variant_get(F.col("email_v"), "$", "string"), F.lit(""))
     # Keys other than the decoy field, from the body's own key list.
     keys = F.coalesce(F.size(F.filter(F.json_object_keys(F.col("body")),
                                       lambda k: ~k.isin("email", "turnstile", "company"))), F.lit(0))
-    return (df.join(per_ip, "_ip").join(per_burst, ["_ip", "_bucket"]).join(per_net, "_net")
+    # Network of the address: first three IPv4 octets or first three IPv6 groups.
+    net = F.regexp_extract(ip, r"\A([^.:]*[.:][^.:]*[.:][^.:]*)", 1)
+    df = parsed.select(
+        "request_id", "company_truthy", "email", ip.alias("_ip"), net.alias("_net"), F.date_trunc("minute", F.col("received_at")).alias("_bucket"),
+        F.length(F.coalesce(F.col("challenge_token"), F.lit(""))).cast("double").alias("token_len"),
+        email_ok(F.col("email")).cast("double").alias("email_valid"),
+        (raw_email != F.lower(raw_email)).cast("double").alias("email_upper"),
+        (F.length(raw_email) != F.length(F.trim(raw_email))).cast("double").alias("email_padded"),
+        (ip == "").cast("double").alias("ip_missing"),
+        ip.contains(":").cast("double").alias("ip_v6"),
+        F.hour("received_at").cast("double").alias("hour"),
+        F.col("body").startswith('{"email":"').cast("double").alias("compact_json"),
+        keys.cast("double").alias("extra_keys"))
+    per_ip = df.groupBy("_ip").agg(F.count("*").alias("_ipn"), F.count_distinct("email").alias("_ipe"))
+    per_burst = df.groupBy("_ip", "_bucket").agg(F.count("*").alias("_burst"))
+    per_net = df.groupBy("_net").agg(F.count("*").alias("_netn"), F.count_distinct("_ip").alias("_neti"))
+    return (df.drop("email").join(per_ip, "_ip").join(per_burst, ["_ip", "_bucket"]).join(per_net, "_net")
             .withColumn("net_log_requests", F.log1p("_netn"))
             .withColumn("net_log_ips", F.log1p("_neti"))
             .withColumn("ip_log_requests", F.log1p("_ipn"))
             .withColumn("ip_log_burst", F.log1p("_burst"))
             .withColumn("ip_email_ratio", F.col("_ipe") / F.col("_ipn"))
-            .withColumn("token_len", F.length(F.coalesce(F.col("challenge_token"), F.lit(""))).cast("double"))
-            .withColumn("email_valid", email_ok(F.col("email")).cast("double"))
-            .withColumn("email_upper", (raw_email != F.lower(raw_email)).cast("double"))
-            .withColumn("email_padded", (F.length(raw_email) != F.length(F.trim(raw_email))).cast("double"))
-            .withColumn("ip_missing", (F.col("_ip") == "").cast("double"))
-            .withColumn("ip_v6", F.col("_ip").contains(":").cast("double"))
-            .withColumn("hour", F.hour("received_at").cast("double"))
-            .withColumn("compact_json", F.col("body").startswith('{"email":"').cast("double"))
-            .withColumn("extra_keys", keys.cast("double")))
+            .select("request_id", "company_truthy", *FEATURES))
 
 
 def train_and_score(features: DataFrame, train_filter, test_filter, seed: int = 7) -> DataFrame:

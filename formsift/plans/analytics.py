@@ -10,6 +10,7 @@ from formsift.functions import email_ok
 from formsift.operators import graph, model, sketches
 from formsift.operators import signups as sops
 from formsift.plans import signup, submission
+from formsift.session import output_dir, write_table
 from formsift.sources import read, read_distinct
 
 # Held-out share of the model's evaluation: request ids divisible by this.
@@ -55,12 +56,12 @@ def bot_ring_components(spark: SparkSession, tables: str, out: str | None = None
     return graph.ring_components(reqs, graph.ring_work_dir(spark, out))
 
 
-def bot_signup_model(spark: SparkSession, tables: str) -> DataFrame:
+def bot_signup_model(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write the features of every signup, train on four fifths and score the rest.
+
+    Training reads its rows many times, so what it reads is computed once."""
     log = read_distinct(spark, tables, "signup_requests").filter(F.col("http_method") == "POST")
-    bodies = sops.signup_members(sops.parse_signup_bodies(log)).filter(~F.col("malformed"))
-    parsed = sops.parse_signups(log).filter(~F.col("malformed")).select(
-        "request_id", "email", "company_truthy", "challenge_token")
-    feats = model.signup_features(bodies.select("request_id", "received_at", "ip", "body", "email_v")
-                                  .join(parsed, "request_id"))
+    feats = model.signup_features(sops.parse_signups(log, keep=("body", "email_v")).filter(~F.col("malformed")))
+    feats = write_table(feats, f"{output_dir(spark, 'bot_signup_model', out)}/features")
     held = (F.col("request_id") % HOLD_OUT_MOD) == 0
     return model.train_and_score(feats, ~held, held)

@@ -5,6 +5,7 @@ import json
 import tempfile
 
 from formsift.config import ARCHIVE
+from formsift.operators import model
 from formsift.operators import signups as ops
 from formsift.plans import gates
 from formsift.sources import SCHEMAS
@@ -133,3 +134,11 @@ def test_challenge_checks_never_sort_whole_requests(spark):
     assert sorted(map(tuple, checked.collect())) == [
         (1, "signup", True), (2, "signup", False), (3, "signup", None),
         (4, "submit", True), (5, "submit", False), (6, "submit", False), (7, "submit", None)]
+
+
+def test_model_features_leave_the_bodies_behind(spark):
+    """What the model is trained on is numbers, so its joins move no request bodies."""
+    rows = log(spark, ['{"email": "a@example.com", "extra": 1}'])
+    features = model.signup_features(ops.parse_signups(rows, keep=("body", "email_v")))
+    assert features.columns == ["request_id", "company_truthy", *model.FEATURES]
+    assert features.first()["extra_keys"] == 1
