@@ -45,3 +45,22 @@ def test_hourly_rates_keep_one_state_for_all_logs(spark):
     assert {len(batch["stateOperators"]) for batch in [*run(), *run()]} == {1}
     got = rates.hourly_rates_result(spark, f"{folder}/out").collect()
     assert sorted((r["endpoint"], r["requests"], r["clients"]) for r in got) == [("download", 5, 2), ("signup", 5, 2), ("submit", 5, 2)]
+
+
+def test_signup_rules_are_planned_once_for_all_batches(spark, monkeypatch):
+    """Settling belongs to the stream; a micro-batch only writes what came of it."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    requests = spark.createDataFrame([(i % 15, None, "POST", "192.0.2.1", '{"email": "a@example.com", "turnstile": "made up"}') for i in range(20)],
+                                     SCHEMAS["signup_requests"])
+    requests.repartition(10).write.parquet(f"{folder}/log")
+    spark.sql("SELECT id AS request_id, true AS success FROM range(10)").write.parquet(f"{folder}/challenge_verdicts.parquet")
+    spark.sql("SELECT id AS request_id, 'list' AS provider, 200 AS status FROM range(5)").write.parquet(f"{folder}/provider_replies.parquet")
+    calls, triage = [], intake.sops.triage_signups
+    monkeypatch.setattr(intake.sops, "triage_signups", lambda *args: calls.append(args) or triage(*args))
+    query = intake.signup_stream(spark, f"{folder}/log", folder, f"{folder}/out", f"{folder}/checkpoint")
+    query.awaitTermination()
+    assert len(query.recentProgress) == 2
+    assert len(calls) == 1
+    outcomes = spark.read.parquet(f"{folder}/out/outcomes").groupBy("reason").count().collect()
+    assert {r["reason"]: r["count"] for r in outcomes} == {"accepted": 5, "pending": 5, "challenge_failed": 5}
+    assert spark.read.parquet(f"{folder}/out/subscriber_outbox").count() == 10
